@@ -50,3 +50,31 @@ def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], desce
         *counts.columns,
         *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(prefix + c) for c in sum_cols],
     )
+
+
+_LOCAL_BITS = 33
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
+                partitions: int | None = None) -> DataFrame:
+    """Number rows consecutively from ``start`` in ``order``, without a one-task window.
+
+    Rows are range-partitioned and sorted by ``order``; each partition numbers
+    its rows locally and adds the sizes of the partitions before it (one small
+    row per partition).  The sorted rows are checkpointed so the counting and the
+    numbering see the same partitions.  Rows equal in ``order`` get consecutive
+    numbers in any order; add a unique column to ``order`` to spread a hot key.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    sizes = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    # One row per partition: a bounded table, safe to broadcast.
+    numbered = ordered.join(F.broadcast(offsets), part == F.col("_p"))
+    return numbered.select(*df.columns, (F.col("_off") + local + F.lit(start)).cast("long").alias(name))
