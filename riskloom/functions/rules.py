@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from riskloom.config import DRAIN_TYPES, RISK_FLOOR_LABEL, RISK_LEVELS, DetectionSettings
 
 
+def _c(x) -> Column:
+    return F.col(x) if isinstance(x, str) else x
+
+
 def stand_in_score(type_col="type", amount="amount", old_org="oldbalanceOrg", new_org="newbalanceOrig",
                    old_dest="oldbalanceDest") -> Column:
     """Deterministic stand-in for a trained model's fraud probability.
@@ -21,12 +25,12 @@ def stand_in_score(type_col="type", amount="amount", old_org="oldbalanceOrg", ne
     leaves the account, one per 5,000 of amount up to 50, and 20 when the
     receiver starts at zero; the total over 200.  It moves in steps of 1/200.
     """
-    t, a = F.col(type_col), F.col(amount)
+    t, a = _c(type_col), _c(amount)
     points = (
         F.when(t.isin(*DRAIN_TYPES), 40).otherwise(0)
-        + F.when((F.col(old_org) == a) & (F.col(new_org) == 0), 90).otherwise(0)
+        + F.when((_c(old_org) == a) & (_c(new_org) == 0), 90).otherwise(0)
         + F.least(F.floor(a / 5000), F.lit(50))
-        + F.when(F.col(old_dest) == 0, 20).otherwise(0)
+        + F.when(_c(old_dest) == 0, 20).otherwise(0)
     )
     return points.cast("double") / 200
 
