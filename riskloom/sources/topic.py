@@ -48,17 +48,23 @@ def decode_events(messages: DataFrame, value: str = "value", keep_value: bool =
     and the raw value too with ``keep_value``.
     """
     raw = F.col(value).cast("string")
-    shape = F.from_json(raw, _TEXT, _JSON_OPTIONS)
-    typed = F.from_json(raw, _TYPED, _JSON_OPTIONS)
-    ok = F.coalesce(shape.isNotNull() & shape["_corrupt"].isNull(), F.lit(False))
+    keep = [c for c in messages.columns if c != value or keep_value]
+    # Parse once into two struct columns; the fields are read from them in a
+    # second projection, so each message is parsed twice in all, not per field.
+    parsed = messages.select(
+        *keep, raw.alias("_raw"),
+        F.from_json(raw, _TEXT, _JSON_OPTIONS).alias("_shape"),
+        F.from_json(raw, _TYPED, _JSON_OPTIONS).alias("_typed"))
+    ok = F.coalesce(F.col("_shape").isNotNull() & F.col("_shape._corrupt").isNull(), F.lit(False))
+    with_ok = parsed.select(*keep, "_raw", "_typed", ok.alias("json_ok"))
+    typed, raw = F.col("_typed"), F.col("_raw")
     fields = {}
     for c in STRING_FIELDS:
-        fields[c] = F.when(ok & _is_json_string(raw, c), typed[c])
+        fields[c] = F.when(F.col("json_ok") & _is_json_string(raw, c), typed[c])
     for c in MONEY_COLUMNS:
-        fields[c] = F.when(ok, typed[c])
-    fields["is_fraud_true"] = F.when(ok, typed["is_fraud_true"].try_cast("int"))
-    keep = [c for c in messages.columns if c != value or keep_value]
-    return messages.select(*keep, ok.alias("json_ok"), *[v.alias(k) for k, v in fields.items()])
+        fields[c] = F.when(F.col("json_ok"), typed[c])
+    fields["is_fraud_true"] = F.when(F.col("json_ok"), typed["is_fraud_true"].try_cast("int"))
+    return with_ok.select(*keep, "json_ok", *[v.alias(k) for k, v in fields.items()])
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
