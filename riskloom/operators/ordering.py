@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import shared_root
+from riskloom.session import materialize
 
 
 def top_n_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -27,8 +27,7 @@ def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], desce
     task and shifted by the totals of the ranges before it.  Only the cut points
     (at most ``buckets`` values) and one total per range are small shared data.
     """
-    shared_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts, "running-totals")
     cuts = counts.agg(F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)], 10000)).first()[0]
     cuts = sorted(set(c for c in (cuts or []) if c is not None))
     v = F.col(order_col)
@@ -61,15 +60,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0,
 
     Rows are range-partitioned and sorted by ``order``; each partition numbers
     its rows locally and adds the sizes of the partitions before it (one small
-    row per partition).  The sorted rows are checkpointed so the counting and the
-    numbering see the same partitions.  Rows equal in ``order`` get consecutive
+    row per partition).  The sorted rows and their local positions are written
+    once, so the counting and the numbering see the same positions.  Rows equal in ``order`` get consecutive
     numbers in any order; add a unique column to ``order`` to spread a hot key.
     """
     spark = df.sparkSession
-    shared_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     sizes = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))

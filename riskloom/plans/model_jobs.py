@@ -16,7 +16,7 @@ from riskloom.operators import models, sampling
 from riskloom.operators.cards import weak_label_cards
 from riskloom.operators.features import balanced_class_weights as class_weights
 from riskloom.operators.features import FeatureEncoding, encode, fit_encoding
-from riskloom.session import run_folder, use_utc
+from riskloom.session import materialize, run_folder, use_utc
 from riskloom.sources.history import history_features
 from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
 
@@ -63,10 +63,10 @@ def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings =
     test = spark.read.parquet(f"{base}/split/split=test")
     train_side = spark.read.parquet(f"{base}/split/split=train")
     train = sampling.undersample(train_side, LABEL, settings.minority_ratio, settings.seed, IDENTITY)
-    train = train.checkpoint(eager=True)
+    train = materialize(train, "undersampled")
     encoding = fit_encoding(train)
     model = models.fit_forest(train, encoding, settings)
-    pairs = _scored_pairs(model, test).select("y", "s").checkpoint(eager=True)
+    pairs = materialize(_scored_pairs(model, test).select("y", "s"), "scored-test")
     best = ev.best_threshold(ev.threshold_sweep(pairs, list(settings.threshold_grid))).first()
     auc = ev.roc_auc(ev.cumulative(pairs)).first()["auc"]
     counts = (pairs.count(), test.count(), train.count())
@@ -115,7 +115,7 @@ def evaluate_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     from riskloom.config import STREAM_SETTINGS
 
     graded = apply_rules(scored, STREAM_SETTINGS)
-    pairs = graded.select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"), "rule_flag").checkpoint(eager=True)
+    pairs = materialize(graded.select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"), "rule_flag"), "scored-holdout")
     cum = ev.cumulative(pairs)
     summary = ev.evaluation_summary(cum, SERVICE_THRESHOLD)
     out = run_folder(spark, "forest-evaluation")
@@ -204,7 +204,7 @@ def train_weak_label_logistic(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled.filter(F.col("amount").isNotNull() & F.col("device_type").isNotNull()
                            & F.col("merchant").isNotNull())
     split = sampling.random_split(rows, SETTINGS.test_share, SETTINGS.seed, ["transaction_id"])
-    split = split.checkpoint(eager=True)
+    split = materialize(split, "card-split")
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     devices = [r[0] for r in train.select("device_type").distinct().orderBy("device_type").collect()]
     merchants = [r[0] for r in train.select("merchant").distinct().orderBy("merchant").collect()]
@@ -244,7 +244,7 @@ def train_balanced_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Class-weighted logistic regression on the six encoded features, with a stratified hold-out."""
     rows = labelled_features(spark, folder)
     split = sampling.stratified_split(rows, LABEL, SETTINGS.test_share, SETTINGS.seed, IDENTITY)
-    split = split.checkpoint(eager=True)
+    split = materialize(split, "ledger-split")
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     enc = fit_encoding(train)
     weights = class_weights(train).select(LABEL, F.col("weight").alias("_w"))
@@ -252,7 +252,7 @@ def train_balanced_logistic(spark: SparkSession, folder: str) -> DataFrame:
     weighted = train.join(F.broadcast(weights), LABEL)
     model = models.fit_logistic(weighted, enc, 200, weight="_w")
     pairs = models.score(model, test).select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"))
-    pairs = pairs.checkpoint(eager=True)
+    pairs = materialize(pairs, "scored-logistic")
     auc = ev.roc_auc(ev.cumulative(pairs)).select(
         F.lit("roc_auc").alias("label"), F.lit(None).cast("double").alias("precision"),
         F.lit(None).cast("double").alias("recall"), F.col("auc").alias("f1"),

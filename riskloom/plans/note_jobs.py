@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import notes
 from riskloom.session import use_utc
@@ -20,3 +21,43 @@ def pending_explanations(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return notes.pending_explanations(read_table(spark, folder, "alert_store"),
                                       read_table(spark, folder, "note_cache"))
+
+
+def merge_note_updates(spark: SparkSession, folder: str, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the note cache and write the result as a new cache version."""
+    from riskloom.session import run_folder
+
+    merged = notes.upsert_notes(read_table(spark, folder, "note_cache"), updates)
+    path = run_folder(spark, "note-cache") + "/notes"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def generate_missing_notes(spark: SparkSession, folder: str, generate, limit_to_review: bool = True) -> DataFrame:
+    """Generate notes for alerts without a usable cached note and cache the successes.
+
+    Prompts come from the review candidates (or every alert), the caller's
+    ``generate`` runs inside the tasks, its results are written once, and only
+    non-blank successes are merged into a new version of the cache.  Returns the
+    generation results (key, explanation, error, generated_at).
+    """
+    from riskloom.operators import alerts as alert_ops
+    from riskloom.operators import explain
+    from riskloom.session import run_folder
+
+    use_utc(spark)
+    stored = read_table(spark, folder, "alert_store")
+    cache = read_table(spark, folder, "note_cache")
+    rows = alert_ops.clean_alerts(stored)
+    if limit_to_review:
+        rows = alert_ops.review_candidates(rows)
+    todo = notes.pending_explanations(stored, cache).select("transaction_id")
+    rows = rows.join(todo, "transaction_id", "left_semi").dropDuplicates(["transaction_id"])
+    prompts = explain.analyst_prompts(rows)
+    base = run_folder(spark, "notes")
+    notes.generate_notes(prompts, generate).write.parquet(f"{base}/generated")
+    generated = spark.read.parquet(f"{base}/generated")
+    ok = generated.filter(F.col("error").isNull()).select(
+        "transaction_id", "explanation", F.lit(None).cast("string").alias("shap_values"), "generated_at")
+    notes.upsert_notes(cache, ok).write.parquet(f"{base}/cache")
+    return generated

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.events import validate_events as add_reject_reason
 from riskloom.operators.events import with_event_time
-from riskloom.session import run_folder, use_utc
+from riskloom.session import materialize, run_folder, use_utc
 from riskloom.sources import topic
 from riskloom.sources.tables import read_table
 
@@ -44,3 +44,39 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event time of every message as an instant, with the text format it had."""
     return with_event_time(decoded_topic(spark, folder)).select("kafka_partition", "kafka_offset", "ts",
                                                                 "time_format")
+
+
+def _history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from riskloom.sources.tables import IDENTITY_COLUMNS
+
+    use_utc(spark)
+    return read_table(spark, folder, "txn_history", row_identity=True), list(IDENTITY_COLUMNS)
+
+
+def encode_history_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows as numbered JSON events, also written as one text line each."""
+    from riskloom.config import LABEL, MONEY_COLUMNS
+    from riskloom.operators.replay import encode_history_events as encode
+
+    rows, identity = _history_rows(spark, folder)
+    cond = F.col("type").isNotNull() & F.col(LABEL).isNotNull()
+    for c in MONEY_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    events = materialize(encode(rows.filter(cond), identity), "history-events-rows")
+    topic.publish_text(events, run_folder(spark, "history-events") + "/events")
+    return events
+
+
+def replay_history_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay as many events as there are candidate rows, 20% fraud, seed 42; also written as text."""
+    from riskloom.functions.numeric import complete_features
+    from riskloom.operators.replay import replay_class_mix
+    from riskloom.sources.history import history_features
+
+    rows, identity = _history_rows(spark, folder)
+    cands = history_features(rows, keep=identity + ["step"]).filter(
+        complete_features() & F.col("isFraud").isNotNull())
+    n = cands.count()
+    events = materialize(replay_class_mix(cands, n, 0.2, 42, identity), "replay-rows")
+    topic.publish_text(events, run_folder(spark, "replay-events") + "/events")
+    return events

@@ -68,3 +68,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    This cuts the lineage with a single computation (a checkpoint would run the
+    plan twice) and survives the loss of executors.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
