@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import f1, ratio_or_zero
 from riskloom.operators.ordering import running_totals
+from riskloom.session import materialize
 
 
 def _record(names, *values) -> Column:
@@ -38,7 +39,8 @@ def cumulative(scored: DataFrame, label: str = "y", score: str = "s") -> Cumulat
         F.count_if(F.col(label) == 0).alias("neg"),
         F.count(F.lit(1)).alias("at_score"),
     ).withColumn("one", F.lit(1))
-    run = running_totals(per_score, "threshold", ["pos", "neg", "one"], descending=True)
+    per_score = materialize(per_score, "score-counts")
+    run = running_totals(per_score, "threshold", ["pos", "neg", "one"], descending=True, materialized=True)
     run = run.select("threshold", "pos", "neg", "at_score", F.col("cum_pos").alias("tp"),
                      F.col("cum_neg").alias("fp"), F.col("cum_one").cast("int").alias("point"))
     totals = per_score.agg(F.sum("pos"), F.sum("neg")).first()

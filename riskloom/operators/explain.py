@@ -4,8 +4,8 @@ Shapley values are exact: six features give 64 coalitions.  For a coalition S,
 v(S) is the mean score over a background set of rows, with the features in S
 taken from the explained row.  The background has a fixed size (a parameter,
 100 by default), so it is placed in the plan as a literal array; every
-explained row then evaluates its 64 x |background| hybrid scores with
-higher-order functions, inside its own task, with no join and no shuffle.
+explained row expands to its 64 x |background| hybrid rows inside its own task,
+is scored in generated code, and is folded back by one aggregation per row.
 """
 
 from __future__ import annotations
@@ -41,47 +41,42 @@ def background_literal(background: DataFrame, limit: int = 1000) -> Column:
                               *[F.lit(float(r[c])).alias(c) for c in MONEY_COLUMNS]) for r in rows])
 
 
-def _mix(mask: Column, row: dict, b: Column) -> dict:
-    out = {}
-    for j, name in enumerate(FEATURES):
-        take = F.shiftright(mask, j).bitwiseAND(F.lit(1)) == 1
-        out[name] = F.when(take, row[name]).otherwise(b[name])
-    return out
-
-
-def coalition_values(background: Column, score=stand_in_expression) -> Column:
-    """Array of v(S) for S = 0..63 (bit j set: feature j from the explained row)."""
-    row = {name: F.col(name) for name in FEATURES}
-    size = F.size(background).cast("double")
-
-    def value(mask):
-        total = F.aggregate(background, F.lit(0.0), lambda acc, b: acc + score(_mix(mask, row, b)))
-        return total / size
+def _bit(mask: Column, j: int) -> Column:
+    return F.shiftright(mask, j).bitwiseAND(F.lit(1)) == 1
 
-    return F.transform(F.sequence(F.lit(0), F.lit(2 ** N_FEATURES - 1)), value)
 
+def _coefficients(i: int) -> list[float]:
+    """Weight of v(T) in phi_i: +w(|T|-1) when i is in T, -w(|T|) otherwise."""
+    out = []
+    for t in range(2 ** N_FEATURES):
+        size = bin(t).count("1")
+        out.append(_WEIGHTS[size - 1] if t >> i & 1 else -_WEIGHTS[size])
+    return out
 
-def shapley_columns(values: Column) -> list[Column]:
-    """phi_i = sum over S without i of |S|!(5-|S|)!/6! * (v(S+i) - v(S))."""
-    weights = F.array(*[F.lit(w) for w in _WEIGHTS])
-    phis = []
-    for i in range(N_FEATURES):
-        bit = 1 << i
-        without = F.filter(F.sequence(F.lit(0), F.lit(2 ** N_FEATURES - 1)),
-                           lambda s: s.bitwiseAND(F.lit(bit)) == 0)
-        phis.append(F.aggregate(without, F.lit(0.0), lambda acc, s: acc + F.get(weights, F.bit_count(s))
-                                * (F.get(values, s.bitwiseOR(F.lit(bit))) - F.get(values, s))))
-    return phis
 
+def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression, key: str = "id") -> DataFrame:
+    """Per ``key``: ``phi`` (six values in feature order), ``base_value`` and ``prediction``.
 
-def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression) -> DataFrame:
-    """Add ``phi`` (array of six values in feature order), ``base_value`` and ``prediction``."""
-    with_v = rows.withColumn("_v", coalition_values(background, score))
-    return with_v.withColumns({
-        "phi": F.array(*shapley_columns(F.col("_v"))),
-        "base_value": F.get(F.col("_v"), 0),
-        "prediction": F.get(F.col("_v"), 2 ** N_FEATURES - 1),
-    }).drop("_v")
+    phi_i = sum over coalitions T of c_i(T) v(T), a fixed linear combination of
+    the 64 coalition values, so every explained row expands to 64 coalitions
+    times the background rows (a literal array of bounded size), is scored in
+    generated code, and folds back in one partially aggregated pass.
+    """
+    n_bg = F.size(background).cast("double")
+    expanded = rows.select(key, *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(2 ** N_FEATURES - 1))).alias("_m"))
+    expanded = expanded.select(key, "_m", *FEATURES, F.explode(background).alias("_b"), n_bg.alias("_nb"))
+    mixed = {name: F.when(_bit(F.col("_m"), j), F.col(name)).otherwise(F.col("_b")[name])
+             for j, name in enumerate(FEATURES)}
+    scored = expanded.select(key, "_m", "_nb", score(mixed).alias("_f"))
+    full = 2 ** N_FEATURES - 1
+    aggs = [F.sum(F.get(F.array(*[F.lit(c) for c in _coefficients(i)]), F.col("_m")) * F.col("_f")).alias(f"_p{i}")
+            for i in range(N_FEATURES)]
+    aggs += [F.sum(F.when(F.col("_m") == 0, F.col("_f"))).alias("_base"),
+             F.sum(F.when(F.col("_m") == full, F.col("_f"))).alias("_pred"), F.first("_nb").alias("_nb")]
+    wide = scored.groupBy(key).agg(*aggs)
+    return wide.select(
+        key, F.array(*[F.col(f"_p{i}") / F.col("_nb") for i in range(N_FEATURES)]).alias("phi"),
+        (F.col("_base") / F.col("_nb")).alias("base_value"), (F.col("_pred") / F.col("_nb")).alias("prediction"))
 
 
 def shapley_long(wide: DataFrame, key: str = "id") -> DataFrame:

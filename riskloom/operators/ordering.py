@@ -19,7 +19,7 @@ def top_n_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "ra
 
 
 def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], descending: bool = True,
-                   buckets: int = 64, prefix: str = "cum_") -> DataFrame:
+                   buckets: int = 64, prefix: str = "cum_", materialized: bool = False) -> DataFrame:
     """Running sums of ``sum_cols`` along ``order_col`` (one row per distinct value).
 
     A window over the whole table would run in one task.  Instead the values are
@@ -27,7 +27,8 @@ def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], desce
     task and shifted by the totals of the ranges before it.  Only the cut points
     (at most ``buckets`` values) and one total per range are small shared data.
     """
-    counts = materialize(counts, "running-totals")
+    if not materialized:
+        counts = materialize(counts, "running-totals")
     cuts = counts.agg(F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)], 10000)).first()[0]
     cuts = sorted(set(c for c in (cuts or []) if c is not None))
     v = F.col(order_col)

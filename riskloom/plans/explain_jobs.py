@@ -90,7 +90,8 @@ def explain_request_items(spark: SparkSession, folder: str) -> DataFrame:
     """Validated /explain requests with probability, decision, risk level and Shapley sentences."""
     items = requests.explain_items(_requests(spark, folder))
     valid = items.filter(F.col("reject_reason").isNull())
-    records = explain.explanation_records(explain.shapley_wide(valid, background(spark, folder)), key="request_id")
+    wide = explain.shapley_wide(valid, background(spark, folder), key="request_id")
+    records = explain.explanation_records(wide, key="request_id")
     out = items.select("request_id", "transaction_id", "reject_reason").join(records, "request_id", "left")
     return out.select("request_id", "transaction_id", "reject_reason", "fraud_probability", "is_fraud",
                       "risk_level", "contributions", "explanation")
