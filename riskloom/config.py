@@ -37,7 +37,8 @@ class DetectionSettings:
     """Decision parameters of the detector.
 
     ``ml_threshold`` is inclusive; both rule limits are exclusive.  The anomaly
-    weights only feed ``anomaly_score`` and never a decision.
+    weights only feed ``anomaly_score`` and never a decision.  The severity cuts
+    are fixed grades of the score and do not move with ``ml_threshold``.
     """
 
     ml_threshold: float = 0.6
@@ -46,6 +47,7 @@ class DetectionSettings:
     high_amount_weight: float = 0.3
     zero_balance_weight: float = 0.2
     critical_score: float = 0.9
+    high_score: float = 0.6
     medium_score: float = 0.4
 
 

@@ -66,7 +66,7 @@ def severity_expr(settings: DetectionSettings, score: str = "ml_score") -> Colum
     alert = F.col("is_fraud_final") == 1
     return (
         F.when(alert & ((s >= settings.critical_score) | (F.col("high_amount_flag") == 1)), "critical")
-        .when(alert & ((s >= settings.ml_threshold) | (F.col("rule_flag") == 1)), "high")
+        .when(alert & ((s >= settings.high_score) | (F.col("rule_flag") == 1)), "high")
         .when(alert & (s >= settings.medium_score), "medium")
         .when(alert, "low")
         .otherwise("none")
