@@ -5,7 +5,7 @@ v(S) is the mean score over a background set of rows, with the features in S
 taken from the explained row.  The background has a fixed size (a parameter,
 100 by default), so it is placed in the plan as a literal array; every
 explained row expands to its 64 x |background| hybrid rows inside its own task,
-is scored in generated code, and is folded back by one aggregation per row.
+is scored in generated code, and folds back in one aggregation per row.
 """
 
 from __future__ import annotations
@@ -54,28 +54,37 @@ def _coefficients(i: int) -> list[float]:
     return out
 
 
-def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression, key: str = "id") -> DataFrame:
+def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression, key: str = "id",
+                 places: int = 12) -> DataFrame:
     """Per ``key``: ``phi`` (six values in feature order), ``base_value`` and ``prediction``.
 
     phi_i = sum over coalitions T of c_i(T) v(T), a fixed linear combination of
-    the 64 coalition values, so every explained row expands to 64 coalitions
-    times the background rows (a literal array of bounded size), is scored in
-    generated code, and folds back in one partially aggregated pass.
+    the 64 coalition values.  Explained rows are hash-partitioned by ``key``
+    once; each then expands to 64 coalitions times the background rows inside
+    its own task, is scored in generated code, and folds back in one
+    aggregation that reuses the partitioning, so expanded rows never move.
+    phi is rounded to ``places`` decimals to drop the floating-point noise of
+    the linear combination (a feature the score ignores gets exactly 0).
     """
     n_bg = F.size(background).cast("double")
-    expanded = rows.select(key, *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(2 ** N_FEATURES - 1))).alias("_m"))
+    full = 2 ** N_FEATURES - 1
+    # An explicit count keeps adaptive execution from merging this small shuffle
+    # into one task: the rows are few, but each expands 64 x |background| times.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.select(key, *FEATURES).repartition(parts, key)
+    expanded = spread.select(key, *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(full))).alias("_m"))
     expanded = expanded.select(key, "_m", *FEATURES, F.explode(background).alias("_b"), n_bg.alias("_nb"))
     mixed = {name: F.when(_bit(F.col("_m"), j), F.col(name)).otherwise(F.col("_b")[name])
              for j, name in enumerate(FEATURES)}
     scored = expanded.select(key, "_m", "_nb", score(mixed).alias("_f"))
-    full = 2 ** N_FEATURES - 1
     aggs = [F.sum(F.get(F.array(*[F.lit(c) for c in _coefficients(i)]), F.col("_m")) * F.col("_f")).alias(f"_p{i}")
             for i in range(N_FEATURES)]
     aggs += [F.sum(F.when(F.col("_m") == 0, F.col("_f"))).alias("_base"),
              F.sum(F.when(F.col("_m") == full, F.col("_f"))).alias("_pred"), F.first("_nb").alias("_nb")]
     wide = scored.groupBy(key).agg(*aggs)
     return wide.select(
-        key, F.array(*[F.col(f"_p{i}") / F.col("_nb") for i in range(N_FEATURES)]).alias("phi"),
+        key, F.array(*[F.round(F.col(f"_p{i}") / F.col("_nb"), places) + F.lit(0.0)
+                       for i in range(N_FEATURES)]).alias("phi"),
         (F.col("_base") / F.col("_nb")).alias("base_value"), (F.col("_pred") / F.col("_nb")).alias("prediction"))
 
 
