@@ -14,14 +14,20 @@ EVENT_ORDER = ("step", "type", "amount", "nameOrig", "nameDest", "oldbalanceOrg"
 
 
 def event_value(seq: Column) -> Column:
-    """The topic's JSON event of a ledger row, numbered ``txn_<seq>``; keys in wire order."""
-    return F.to_json(F.struct(
+    """The topic's JSON event of a ledger row, numbered ``txn_<seq>``; keys in wire order.
+
+    Money values are JSON numbers; a NaN amount is written as the bare NaN
+    token the topic's readers accept, not as a quoted string.
+    """
+    text = F.to_json(F.struct(
         F.concat(F.lit("txn_"), seq.cast("string")).alias("transaction_id"),
         (F.lit(LEDGER_EPOCH_BASE) + F.lit(3600) * (F.col("step").cast("long") - 1)).cast("string").alias("timestamp"),
         F.col("type").alias("type"),
         *[F.col(c).alias(c) for c in MONEY_COLUMNS],
         F.col(LABEL).cast("int").alias("is_fraud_true"),
     ), {"ignoreNullFields": "false"})
+    money = "|".join(MONEY_COLUMNS)
+    return F.regexp_replace(text, f'"({money})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
 
 
 def encode_history_events(rows: DataFrame, identity: list[str]) -> DataFrame:
