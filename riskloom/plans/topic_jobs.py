@@ -80,3 +80,14 @@ def replay_history_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     events = materialize(replay_class_mix(cands, n, 0.2, 42, identity), "replay-rows")
     topic.publish_text(events, run_folder(spark, "replay-events") + "/events")
     return events
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic messages per reject reason and hour of arrival, to watch producer health."""
+    from riskloom.functions.times import floor_minutes
+
+    use_utc(spark)
+    checked = add_reject_reason(topic.decode_events(read_table(spark, folder, "txn_stream")))
+    rejected = checked.filter(F.col("reject_reason").isNotNull())
+    return rejected.groupBy(floor_minutes("kafka_timestamp", 60).alias("hour"), "reject_reason").agg(
+        F.count(F.lit(1)).alias("messages"))

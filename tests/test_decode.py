@@ -107,3 +107,16 @@ def test_decode_validate_and_time(spark, source):
         assert row["reject_reason"] == expected_reason(want), value
         ts, fmt = expected_time(want[2])
         assert (row["ts"], row["time_format"]) == (ts, fmt), value
+
+
+def test_quarantine_summary_counts_every_reject(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from riskloom.plans import topic_jobs
+
+    summary = topic_jobs.quarantine_summary(spark, sf_dir)
+    rejects = topic_jobs.validate_events(spark, sf_dir).filter(F.col("reject_reason").isNotNull())
+    assert summary.agg(F.sum("messages")).first()[0] == rejects.count()
+    by_reason = {r["reject_reason"]: r["n"] for r in summary.groupBy("reject_reason").agg(
+        F.sum("messages").alias("n")).collect()}
+    assert by_reason == {r["reject_reason"]: r["count"] for r in rejects.groupBy("reject_reason").count().collect()}
