@@ -72,4 +72,5 @@ class TrainingSettings:
     trees: int = 200
     max_depth: int = 30
     max_bins: int = 256
+    tree_memory_mb: int = 1024
     threshold_grid: tuple = tuple(k / 10 for k in range(1, 10))

@@ -1,8 +1,9 @@
 """Batch serving of scoring and explanation requests.
 
-Each request body is validated and scored where it lies: a batch body's items
-are checked as an array, so "any item failed" needs no shuffle, and the items
-are exploded only at the end.
+Each body is parsed once, and each of its items once, behind a generator so
+that later filters do not copy the parsing into their conditions.  A batch
+body's items are checked as an array, so "any item failed" needs no shuffle,
+and items are exploded only at the end.
 """
 
 from __future__ import annotations
@@ -22,58 +23,59 @@ def _get(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
-def item_reason(raw: Column) -> Column:
-    """NULL for a valid item, else 'missing_<field>' or 'invalid_<field>' for the first failing field."""
-    m = F.from_json(raw, _MAP)
-    expr = F.when(_get(m, "type").isNull(), "missing_type").when(
-        ~raw.rlike(r'"type"\s*:\s*"'), "invalid_type")
+def item_reason(raw: Column, m: Column) -> Column:
+    """NULL for a valid item, else 'missing_<field>' or 'invalid_<field>' for the first failing field.
+
+    ``raw`` is the item's JSON text and ``m`` its parsed key/value map.
+    """
+    expr = F.when(_get(m, "type").isNull(), "missing_type").when(~raw.rlike(r'"type"\s*:\s*"'), "invalid_type")
     for c in MONEY_COLUMNS:
         v = _get(m, c)
         expr = expr.when(v.isNull(), f"missing_{c}").when(v.try_cast("double").isNull(), f"invalid_{c}")
     return expr
 
 
-def item_fields(raw: Column) -> dict:
-    m = F.from_json(raw, _MAP)
+def item_fields(m: Column) -> dict:
     out = {"transaction_id": _get(m, "transaction_id"), "type": _get(m, "type")}
     for c in MONEY_COLUMNS:
         out[c] = _get(m, c).try_cast("double")
     return out
 
 
-def request_items(requests: DataFrame, body: str = "body", endpoint: str = "endpoint") -> DataFrame:
-    """One row per request with its raw items, item reasons and a batch verdict.
+def item_score(m: Column) -> Column:
+    f = item_fields(m)
+    return stand_in_score(f["type"], f["amount"], f["oldbalanceOrg"], f["newbalanceOrig"], f["oldbalanceDest"])
 
-    Adds ``items`` (raw JSON per item), ``reasons`` (aligned) and ``body_ok``.
-    """
+
+def request_items(requests: DataFrame, body: str = "body", endpoint: str = "endpoint") -> DataFrame:
+    """One row per request with ``body_ok``, raw ``items``, parsed ``maps`` and aligned ``reasons``."""
     raw = F.col(body)
+    parsed = requests.select("*", F.inline(F.array(F.struct(
+        F.from_json(raw, _MAP).alias("_obj"), F.from_json(raw, _BATCH)["transactions"].alias("_batch")))))
     is_batch = F.col(endpoint) == "/predict/batch"
-    obj = F.from_json(raw, _MAP)
-    batch = F.from_json(raw, _BATCH)["transactions"]
-    body_ok = obj.isNotNull() & (~is_batch | batch.isNotNull())
-    items = F.when(is_batch, batch).otherwise(F.array(raw))
-    return requests.withColumns({"body_ok": body_ok, "items": items}).withColumn(
-        "reasons", F.transform(F.col("items"), item_reason))
+    body_ok = F.col("_obj").isNotNull() & (~is_batch | F.col("_batch").isNotNull())
+    items = F.when(is_batch, F.col("_batch")).otherwise(F.array(raw))
+    with_items = parsed.select(*requests.columns, body_ok.alias("body_ok"), items.alias("items"))
+    with_maps = with_items.select("*", F.inline(F.array(F.struct(
+        F.transform(F.col("items"), lambda x: F.from_json(x, _MAP)).alias("maps")))))
+    reasons = F.transform(F.col("items"), lambda x, i: item_reason(x, F.get(F.col("maps"), i)))
+    return with_maps.withColumn("reasons", reasons)
 
 
 def score_items(requests: DataFrame, threshold: float = SERVICE_THRESHOLD, key: str = "request_id") -> DataFrame:
     """Validated and scored items: one row per item, or one 'bad_json' row per unreadable body."""
     checked = request_items(requests)
-    any_failed = F.exists(F.col("reasons"), lambda r: r.isNotNull())
-    bad = checked.filter(~F.col("body_ok")).select(
-        key, F.lit(0).alias("item"), F.lit(None).cast("string").alias("transaction_id"),
-        F.lit("bad_json").alias("reject_reason"), F.lit(None).cast("double").alias("_s"))
-    good = checked.filter(F.col("body_ok")).withColumn("_failed", any_failed)
-    zipped = good.select(key, "_failed", F.posexplode(F.arrays_zip(F.col("items").alias("raw"),
-                                                                   F.col("reasons").alias("reason"))))
-    fields = item_fields(F.col("col.raw"))
-    reason = F.coalesce(F.col("col.reason"), F.when(F.col("_failed"), F.lit("batch_rejected")))
-    s = stand_in_score(fields["type"], fields["amount"], fields["oldbalanceOrg"], fields["newbalanceOrig"],
-                       fields["oldbalanceDest"])
-    items = zipped.select(key, F.col("pos").cast("int").alias("item"), fields["transaction_id"].alias("transaction_id"),
-                          reason.alias("reject_reason"), F.when(reason.isNull(), s).alias("_s"))
-    both = bad.unionByName(items)
-    return both.select(
+    failed = F.exists(F.col("reasons"), lambda r: r.isNotNull())
+    per_item = F.transform(F.col("maps"), lambda m, i: F.struct(
+        m.alias("m"), F.coalesce(F.get(F.col("reasons"), i), F.when(failed, F.lit("batch_rejected"))).alias("r")))
+    unreadable = F.array(F.struct(F.lit(None).cast(_MAP).alias("m"), F.lit("bad_json").alias("r")))
+    entries = F.when(F.col("body_ok"), per_item).otherwise(unreadable)
+    items = checked.select(key, F.posexplode(entries))
+    m, reason = F.col("col.m"), F.col("col.r")
+    scored = items.select(key, F.col("pos").cast("int").alias("item"),
+                          _get(m, "transaction_id").alias("transaction_id"), reason.alias("reject_reason"),
+                          F.when(reason.isNull(), item_score(m)).alias("_s"))
+    return scored.select(
         key, "item", "transaction_id", "reject_reason",
         F.round("_s", 4).alias("fraud_probability"), (F.col("_s") >= threshold).alias("is_fraud"),
         F.when(F.col("_s").isNotNull(), F.lit(threshold)).alias("threshold_used"),
@@ -84,22 +86,16 @@ def batch_summary(requests: DataFrame, threshold: float = SERVICE_THRESHOLD, key
     """Per fully scored, non-empty batch: items scored and items flagged; computed per row, no shuffle."""
     checked = request_items(requests.filter(F.col("endpoint") == "/predict/batch"))
     ok = F.col("body_ok") & (F.size("items") > 0) & ~F.exists(F.col("reasons"), lambda r: r.isNotNull())
-
-    def flagged(raw):
-        f = item_fields(raw)
-        return stand_in_score(f["type"], f["amount"], f["oldbalanceOrg"], f["newbalanceOrig"],
-                              f["oldbalanceDest"]) >= threshold
-
     return checked.filter(ok).select(
         key, F.size("items").cast("int").alias("total_scored"),
-        F.size(F.filter(F.col("items"), flagged)).cast("int").alias("total_flagged"))
+        F.size(F.filter(F.col("maps"), lambda m: item_score(m) >= threshold)).cast("int").alias("total_flagged"))
 
 
 def explain_items(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Each /explain body as one item: reason (or NULL) and the six parsed features."""
     checked = request_items(requests.filter(F.col("endpoint") == "/explain"))
-    raw = F.get(F.col("items"), 0)
-    fields = item_fields(raw)
+    m = F.get(F.col("maps"), 0)
+    fields = item_fields(m)
     reason = F.when(~F.col("body_ok"), "bad_json").otherwise(F.get(F.col("reasons"), 0))
     return checked.select(key, reason.alias("reject_reason"),
                           *[F.when(F.col("body_ok"), fields[c]).alias(c) for c in ("transaction_id",) + FEATURES])

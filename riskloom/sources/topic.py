@@ -49,12 +49,14 @@ def decode_events(messages: DataFrame, value: str = "value", keep_value: bool =
     """
     raw = F.col(value).cast("string")
     keep = [c for c in messages.columns if c != value or keep_value]
-    # Parse once into two struct columns; the fields are read from them in a
-    # second projection, so each message is parsed twice in all, not per field.
+    # Parse once into two struct columns.  The parse sits in a generator (a
+    # one-element inline) so that later filters, such as "scorable" or "is an
+    # alert", are not pushed beneath it with the parse copied into each
+    # condition; every message is parsed exactly twice.
     parsed = messages.select(
         *keep, raw.alias("_raw"),
-        F.from_json(raw, _TEXT, _JSON_OPTIONS).alias("_shape"),
-        F.from_json(raw, _TYPED, _JSON_OPTIONS).alias("_typed"))
+        F.inline(F.array(F.struct(F.from_json(raw, _TEXT, _JSON_OPTIONS).alias("_shape"),
+                                  F.from_json(raw, _TYPED, _JSON_OPTIONS).alias("_typed")))))
     ok = F.coalesce(F.col("_shape").isNotNull() & F.col("_shape._corrupt").isNull(), F.lit(False))
     with_ok = parsed.select(*keep, "_raw", "_typed", ok.alias("json_ok"))
     typed, raw = F.col("_typed"), F.col("_raw")

@@ -42,13 +42,13 @@ def test_detector_stream_equals_batch_and_restart_is_idempotent(spark, sf_dir, t
     paths = detector.SinkPaths(run_folder(spark, "test-detector"))
     stream = read_topic_stream(spark, topic_parts, "*.parquet", max_files_per_trigger=1)
     detector.wait(detector.start_alert_table(stream, paths, processing_time=None))
-    first = spark_rows(spark.read.parquet(paths.alerts).select(*detector.ALERT_TABLE_COLUMNS))
+    first = spark_rows(detector.read_alerts(spark, paths))
     detector.wait(detector.start_alert_table(stream, paths, processing_time=None))
-    again = spark_rows(spark.read.parquet(paths.alerts).select(*detector.ALERT_TABLE_COLUMNS))
+    again = spark_rows(detector.read_alerts(spark, paths))
     batch = spark_rows(detector.detect(read_table(spark, sf_dir, "txn_stream")))
     assert diff(first, batch) == ""
     assert diff(again, batch) == ""
-    rejects = spark.read.parquet(paths.quarantine)
+    rejects = detector.read_quarantine(spark, paths)
     assert rejects.filter(F.col("reject_reason").isNull()).count() == 0
     assert rejects.count() == detector.rejects(read_table(spark, sf_dir, "txn_stream")).count()
 
