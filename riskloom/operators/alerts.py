@@ -17,13 +17,18 @@ from riskloom.functions.times import epoch_seconds_to_ts, floor_minutes
 from riskloom.operators.ordering import top_n_ranked
 
 
-def dedupe_alerts(alerts: DataFrame, with_copies: bool = True) -> DataFrame:
+def dedupe_alerts(alerts: DataFrame, with_copies: bool = True, columns=None) -> DataFrame:
     """Keep the first stored row (smallest id) per (transaction_id, timestamp).
 
     NULL keys group together.  This is one partially aggregated shuffle: a key
     repeated in many rows shrinks to one candidate per partition before it
-    moves, so a hot key does not overload a task.
+    moves, so a hot key does not overload a task.  ``columns`` limits the
+    carried columns (the scan then reads only those).
     """
+    if columns is not None:
+        wanted = ["id", "transaction_id", "timestamp"] + [c for c in columns if c not in
+                                                            ("id", "transaction_id", "timestamp")]
+        alerts = alerts.select(*[c for c in wanted if c in alerts.columns])
     rest = [c for c in alerts.columns if c != "id"]
     grouped = alerts.groupBy("transaction_id", "timestamp").agg(
         F.min(F.struct("id", *rest)).alias("_first"),
@@ -45,9 +50,14 @@ def normalize_severity(alerts: DataFrame) -> DataFrame:
     return alerts.withColumns({"severity_lenient": lenient, "severity": strict})
 
 
-def clean_alerts(alerts: DataFrame) -> DataFrame:
-    """Deduplicated alerts with strict severity and the event time ``ts``."""
-    out = normalize_severity(dedupe_alerts(alerts, with_copies=False)).drop("severity_lenient")
+def clean_alerts(alerts: DataFrame, columns=None) -> DataFrame:
+    """Deduplicated alerts with strict severity and the event time ``ts``.
+
+    ``columns`` names the columns a report needs; only those are read and moved.
+    """
+    if columns is not None and "severity" not in columns:
+        columns = list(columns) + ["severity"]
+    out = normalize_severity(dedupe_alerts(alerts, with_copies=False, columns=columns)).drop("severity_lenient")
     return out.withColumn("ts", epoch_seconds_to_ts("timestamp"))
 
 

@@ -46,56 +46,57 @@ def _group_filter(group: str | None, value) -> Column:
     return F.col(group).isNull() if value is None else (F.col(group) == F.lit(value))
 
 
-def class_counts(keyed: DataFrame, group: str | None) -> dict:
-    """Rows per group value (a single ``None`` group when ``group`` is None)."""
-    if group is None:
-        return {None: keyed.count()}
-    return {r[0]: r[1] for r in keyed.groupBy(group).count().collect()}
+def histogram(keyed: DataFrame, group: str | None = None) -> dict:
+    """Row counts per group value and top-16-bit key bucket, in one pass: {group: [(bucket, count)]}."""
+    g = F.col(group) if group else F.lit(None).cast("int")
+    rows = keyed.groupBy(g.alias("_g"), _bucket(_LEVELS[0]).alias("_b")).count().collect()
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["_g"], []).append((r["_b"], r["count"]))
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def class_counts(hist: dict) -> dict:
+    return {g: sum(c for _, c in buckets) for g, buckets in hist.items()}
+
+
+def _locate(buckets, need):
+    before = 0
+    for b, c in buckets:
+        if before + c >= need:
+            return b, c, need - before
+        before += c
+    raise ValueError("quota above the group size")
 
 
 def cut_points(keyed: DataFrame, identity: list[str], quotas: dict, group: str | None = None,
-               counts: dict | None = None) -> dict:
+               hist: dict | None = None) -> dict:
     """Per group, the ordering struct of the last row among the ``quota`` smallest keys.
 
     Groups whose quota covers all their rows map to ``"all"``; a zero quota maps
     to ``None``.
     """
-    counts = counts if counts is not None else class_counts(keyed, group)
-    out, todo = {}, {}
+    hist = hist if hist is not None else histogram(keyed, group)
+    counts = class_counts(hist)
+    out = {}
     for g, q in quotas.items():
         c = counts.get(g, 0)
         if q <= 0 or c == 0:
             out[g] = None
-        elif q >= c:
+            continue
+        if q >= c:
             out[g] = "all"
-        else:
-            todo[g] = (q, F.lit(True))
-    for level in _LEVELS:
-        if not todo:
-            break
-        hist_src = keyed
-        rows = []
-        for g, (need, prefix) in todo.items():
-            part = hist_src.filter(_group_filter(group, g) & prefix).groupBy(_bucket(level).alias("b")).count()
-            rows.append((g, sorted((r["b"], r["count"]) for r in part.collect())))
-        nxt = {}
-        for g, buckets in rows:
-            need, prefix = todo[g]
-            before = 0
-            for b, c in buckets:
-                if before + c >= need:
-                    break
-                before += c
+            continue
+        b, size, need = _locate(hist[g], q)
+        prefix = _group_filter(group, g) & (_bucket(_LEVELS[0]) == F.lit(b))
+        for level in _LEVELS[1:]:
+            if size <= _DIRECT_LIMIT:
+                break
+            part = keyed.filter(prefix).groupBy(_bucket(level).alias("b")).count()
+            b, size, need = _locate(sorted((r["b"], r["count"]) for r in part.collect()), need)
             prefix = prefix & (_bucket(level) == F.lit(b))
-            need -= before
-            if c <= _DIRECT_LIMIT or level == _LEVELS[-1]:
-                last = (keyed.filter(_group_filter(group, g) & prefix)
-                        .orderBy(F.col(KEY), *[F.col(i) for i in identity]).limit(need)
-                        .agg(F.max(_order_struct(identity)).alias("m")).first()["m"])
-                out[g] = last
-            else:
-                nxt[g] = (need, prefix)
-        todo = nxt
+        out[g] = (keyed.filter(prefix).orderBy(F.col(KEY), *[F.col(i) for i in identity]).limit(need)
+                  .agg(F.max(_order_struct(identity)).alias("m")).first()["m"])
     return out
 
 
@@ -135,8 +136,9 @@ def test_size(rows: int, share: float) -> int:
 def random_split(df: DataFrame, share: float, seed: int, identity: list[str], salt: str = "split") -> DataFrame:
     """Add ``split`` = 'test' for exactly ceil(share * rows) rows, else 'train'."""
     keyed = _keyed(df, seed, identity, salt)
-    n = keyed.count()
-    cuts = cut_points(keyed, identity, {None: test_size(n, share)}, counts={None: n})
+    hist = histogram(keyed)
+    n = sum(class_counts(hist).values())
+    cuts = cut_points(keyed, identity, {None: test_size(n, share)}, hist=hist)
     return keyed.withColumn("split", F.when(take_flag(keyed, cuts, identity), "test").otherwise("train")).drop(KEY)
 
 
@@ -156,10 +158,11 @@ def stratified_split(df: DataFrame, label: str, share: float, seed: int, identit
                      salt: str = "split") -> DataFrame:
     """Add ``split`` keeping each class's share equal on both sides, with exact sizes."""
     keyed = _keyed(df, seed, identity, salt)
-    counts = class_counts(keyed, label)
+    hist = histogram(keyed, label)
+    counts = class_counts(hist)
     n = sum(counts.values())
     quotas = stratified_quotas(counts, test_size(n, share))
-    cuts = cut_points(keyed, identity, quotas, group=label, counts=counts)
+    cuts = cut_points(keyed, identity, quotas, group=label, hist=hist)
     return keyed.withColumn("split", F.when(take_flag(keyed, cuts, identity, label), "test").otherwise("train")).drop(KEY)
 
 
@@ -167,12 +170,13 @@ def undersample(train: DataFrame, label: str, ratio: float, seed: int, identity:
                 minority=1, salt: str = "undersample") -> DataFrame:
     """Keep every minority row and min(floor(minority / ratio), majority) majority rows."""
     keyed = _keyed(train, seed, identity, salt)
-    counts = class_counts(keyed, label)
+    hist = histogram(keyed, label)
+    counts = class_counts(hist)
     m = counts.get(minority, 0)
     majority = {g: c for g, c in counts.items() if g != minority}
     keep = math.floor(Fraction(m) / Fraction(str(ratio)))
     quotas = {minority: m}
     for g, c in majority.items():
         quotas[g] = min(keep, c)
-    cuts = cut_points(keyed, identity, quotas, group=label, counts=counts)
+    cuts = cut_points(keyed, identity, quotas, group=label, hist=hist)
     return keyed.filter(take_flag(keyed, cuts, identity, label)).drop(KEY)

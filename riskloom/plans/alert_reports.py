@@ -18,33 +18,37 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "alert_store")
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.clean_alerts(_alerts(spark, folder))
+def _clean(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return ops.clean_alerts(_alerts(spark, folder), columns)
+
+
+_SEARCH_COLUMNS = ("type", "amount", "ml_score", "severity", "is_fraud_ml", "is_fraud_true")
+_TIMELINE_COLUMNS = ("is_fraud_true", "is_fraud_ml")
 
 
 def alert_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the clean alert history."""
-    return ops.alert_kpis(_clean(spark, folder))
+    return ops.alert_kpis(_clean(spark, folder, ("ml_score", "amount", "rule_flag")))
 
 
 def alerts_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Which alerts fire, by type and severity, and for how much money."""
-    return ops.alerts_by_type(_clean(spark, folder))
+    return ops.alerts_by_type(_clean(spark, folder, ("type", "amount")))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Alert scores in twenty bins of width 0.05, by severity."""
-    return ops.score_histogram(_clean(spark, folder))
+    return ops.score_histogram(_clean(spark, folder, ("ml_score",)))
 
 
 def detection_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts, confirmed fraud and model flags per minute with alerts."""
-    return ops.detection_timeline(_clean(spark, folder))
+    return ops.detection_timeline(_clean(spark, folder, _TIMELINE_COLUMNS))
 
 
 def timeline_long(spark: SparkSession, folder: str) -> DataFrame:
     """The detection timeline as (minute, metric, count) rows."""
-    return ops.timeline_long(ops.detection_timeline(_clean(spark, folder)))
+    return ops.timeline_long(ops.detection_timeline(_clean(spark, folder, _TIMELINE_COLUMNS)))
 
 
 def distinct_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,17 +58,17 @@ def distinct_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Analyst search over id pattern, minimum score and types; newest 200 matches."""
-    return ops.search_alerts(_clean(spark, folder), SEARCH_PATTERN, SEARCH_MIN_SCORE, SEARCH_TYPES)
+    return ops.search_alerts(_clean(spark, folder, _SEARCH_COLUMNS), SEARCH_PATTERN, SEARCH_MIN_SCORE, SEARCH_TYPES)
 
 
 def search_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Money figures of every match of the analyst search."""
-    return ops.search_stats(_clean(spark, folder), SEARCH_PATTERN, SEARCH_MIN_SCORE, SEARCH_TYPES)
+    return ops.search_stats(_clean(spark, folder, _SEARCH_COLUMNS), SEARCH_PATTERN, SEARCH_MIN_SCORE, SEARCH_TYPES)
 
 
 def review_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The next 100 alerts to review: model-flagged or critical/high, newest first."""
-    out = ops.review_candidates(_clean(spark, folder))
+    out = ops.review_candidates(_clean(spark, folder, ("type", "amount", "ml_score", "is_fraud_ml")))
     return out.select("rank", "id", "transaction_id", "ts", "type", "amount", "ml_score", "severity")
 
 
@@ -80,7 +84,7 @@ def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 300 clean alerts with an event time."""
-    return ops.score_trend(_clean(spark, folder))
+    return ops.score_trend(_clean(spark, folder, ("type", "amount", "ml_score")))
 
 
 def format_alerts(spark: SparkSession, folder: str) -> DataFrame:

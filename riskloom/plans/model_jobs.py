@@ -60,21 +60,23 @@ def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings =
     sampled = sampling.sample_exact(rows, settings.sample_rows, settings.seed, IDENTITY)
     split = sampling.stratified_split(sampled, LABEL, settings.test_share, settings.seed, IDENTITY)
     split.write.partitionBy("split").parquet(f"{base}/split")
+    sizes = {r["split"]: r["count"] for r in spark.read.parquet(f"{base}/split").groupBy("split").count().collect()}
     test = spark.read.parquet(f"{base}/split/split=test")
     train_side = spark.read.parquet(f"{base}/split/split=train")
-    train = sampling.undersample(train_side, LABEL, settings.minority_ratio, settings.seed, IDENTITY)
-    train = materialize(train, "undersampled")
+    train = materialize(sampling.undersample(train_side, LABEL, settings.minority_ratio, settings.seed, IDENTITY),
+                        "undersampled")
     encoding = fit_encoding(train)
     model = models.fit_forest(train, encoding, settings)
     pairs = materialize(_scored_pairs(model, test).select("y", "s"), "scored-test")
     best = ev.best_threshold(ev.threshold_sweep(pairs, list(settings.threshold_grid))).first()
     auc = ev.roc_auc(ev.cumulative(pairs)).first()["auc"]
-    counts = (pairs.count(), test.count(), train.count())
     model_id = "rf-" + base.rsplit("-", 1)[-1]
     models.save_model(spark, model, f"{base}/model", best["threshold"], "RandomForestClassifier", encoding,
                       {"model_id": model_id})
-    return TrainedForest(model_id, f"{base}/model", model, encoding, float(best["threshold"]), sampled.count(),
-                         counts[2], counts[1], f"{base}/split/split=test", auc, float(best["f1"]))
+    test_rows = sizes.get("test", 0)
+    return TrainedForest(model_id, f"{base}/model", model, encoding, float(best["threshold"]),
+                         test_rows + sizes.get("train", 0), train.count(), test_rows, f"{base}/split/split=test",
+                         auc, float(best["f1"]))
 
 
 _LATEST: dict[str, TrainedForest] = {}
