@@ -149,22 +149,38 @@ def search_stats(clean: DataFrame, pattern: str | None, min_score: float | None,
         F.avg("amount").alias("mean_amount"), F.max("amount").alias("max_amount"))
 
 
-def review_candidates(clean: DataFrame, severities=("critical", "high"), limit: int = 100) -> DataFrame:
-    """Model-flagged or listed-severity alerts, newest first; all alerts when none qualify.
+def review_candidates(clean: DataFrame, severities=("critical", "high"), limit: int | None = 100,
+                      model_flag: bool = True, newest: bool = True) -> DataFrame:
+    """Model-flagged (optional) or listed-severity alerts; all alerts when none qualify.
 
-    Candidates sort ahead of other rows, so one top-n answers both cases: if the
-    first row is a candidate, only candidates are kept.
+    Ordered newest first (or oldest first with ``newest=False``); ``limit=None``
+    keeps every candidate.  Candidates sort ahead of other rows, so one top-n
+    answers both cases: if the first row is a candidate, only candidates stay.
     """
-    cond = (F.col("is_fraud_ml") == 1) | F.col("severity").isin(*severities)
+    cond = F.col("severity").isin(*severities) if severities else F.lit(False)
+    if model_flag:
+        cond = (F.col("is_fraud_ml") == 1) | cond
     marked = clean.withColumn("_cand", F.coalesce(cond, F.lit(False)))
-    order = [F.col("_cand").desc()] + newest_first()
-    top = marked.orderBy(*order).limit(limit)
+    time_order = newest_first() if newest else [F.col("ts").asc_nulls_last(), F.col("id").asc()]
+    if limit is None:
+        # No cap: the fallback needs only whether any candidate exists.
+        any_cand = marked.filter(F.col("_cand")).limit(1).count() > 0
+        kept = marked.filter(F.col("_cand")) if any_cand else marked
+        ranked = kept.withColumn("rank", F.row_number().over(Window.orderBy(*time_order)).cast("int"))
+        return ranked.select("rank", *clean.columns)
+    top = marked.orderBy(F.col("_cand").desc(), *time_order).limit(limit)
     any_cand = F.max(F.col("_cand").cast("int")).over(Window.partitionBy(F.lit(1)))
     kept = top.withColumn("_any", any_cand).filter(F.col("_cand") | (F.col("_any") == 0))
-    ranked = kept.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
+    ranked = kept.withColumn("rank", F.row_number().over(Window.orderBy(*time_order)).cast("int"))
     return ranked.select("rank", *clean.columns)
 
 
+def lookup_alert(clean: DataFrame, transaction_id: str) -> DataFrame:
+    """The newest alert with this transaction id (the id may recur at other times)."""
+    hits = clean.filter(F.col("transaction_id") == transaction_id)
+    return hits.orderBy(F.col("ts").desc_nulls_last(), F.col("id").desc()).limit(1)
+
+
 def latest_alert_per_transaction(alerts: DataFrame) -> DataFrame:
     """Per transaction id: its newest alert, the number of copies and of distinct times."""
     newest = F.max(F.struct(F.col("timestamp").isNotNull().alias("_has"), F.col("timestamp"), F.col("id"),

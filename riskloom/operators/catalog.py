@@ -22,3 +22,11 @@ def rank_feature_importance(catalog: DataFrame, quantile: float = 0.75) -> DataF
     })
     return ranked.select("model_id", "feature", "importance", "rank",
                          (F.col("importance") >= F.col("_q")).alias("top_quartile"))
+
+
+def model_importances(spark, model_id: str, pipeline_model, names) -> DataFrame:
+    """Ranked feature importances of a fitted tree-ensemble pipeline, like a catalog row."""
+    importances = [float(v) for v in pipeline_model.stages[-1].featureImportances.toArray()]
+    row = spark.createDataFrame([(model_id, list(names), importances)],
+                                "model_id string, encoded_names array<string>, importances array<double>")
+    return rank_feature_importance(row)

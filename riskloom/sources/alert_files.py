@@ -82,15 +82,19 @@ def read_alert_files(listing: DataFrame) -> DataFrame:
     return parse_alert_csv(csv_files(listing))
 
 
-def read_last_files(listing: DataFrame, folder: str, n: int = 80) -> DataFrame:
-    """Alert rows of the last ``n`` '.csv' data files directly in ``folder``, by path order.
+def read_last_files(listing: DataFrame, folder: str, n: int = 80, by: str = "name") -> DataFrame:
+    """Alert rows of the last ``n`` '.csv' data files directly in ``folder``.
 
-    Only the chosen paths (at most ``n``) are shared with the reading tasks.
+    ``by="name"`` takes the greatest paths; ``by="modified"`` the newest files
+    (ties by path), since part numbers do not follow time.  Only the chosen
+    paths (at most ``n``) are shared with the reading tasks.
     """
     folder = folder.rstrip("/")
     direct = (is_data_file(F.col("path")) & F.col("path").endswith(".csv")
               & (F.regexp_extract("path", r"^(.*)/[^/]*$", 1) == folder))
-    chosen = listing.filter(direct).select("path").orderBy(F.col("path").desc()).limit(n)
+    order = ([F.col("path").desc()] if by == "name"
+             else [F.col("modification_time").desc(), F.col("path").desc()])
+    chosen = listing.filter(direct).select("path", "modification_time").orderBy(*order).limit(n).select("path")
     picked = csv_files(listing).join(F.broadcast(chosen), "path", "left_semi")
     return parse_alert_csv(picked)
 

@@ -50,3 +50,34 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     # One row per label value: the total over them is a tiny window.
     total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
     return per.select(label, "rows", (F.col("rows") / total).alias("share"))
+
+
+def read_history_csv(spark, path: str) -> DataFrame:
+    """Read a labelled ledger export written as CSV with a header.
+
+    Header names are cleaned first; the features are cast by name (money as
+    double, label as int), and other columns stay as text.
+    """
+    raw = clean_column_names(spark.read.option("header", True).csv(path))
+    require_columns(raw, FEATURES + (LABEL,))
+    casts = {c: F.col(c).try_cast("double") for c in FEATURES if c != "type"}
+    casts[LABEL] = F.col(LABEL).try_cast("double").try_cast("int")
+    return raw.withColumns(casts)
+
+
+def split_by_label(df: DataFrame, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """(fraud rows, legitimate rows); fails when there is no fraud row."""
+    fraud = df.filter(F.col(label) == 1)
+    if fraud.isEmpty():
+        raise ValueError("no fraud rows")
+    return fraud, df.filter(F.col(label) == 0)
+
+
+def class_balance_by(df: DataFrame, by: str, label: str = LABEL) -> DataFrame:
+    """Count and share of each label within each value of ``by`` (for example a split)."""
+    from pyspark.sql import Window
+
+    per = df.groupBy(by, label).agg(F.count(F.lit(1)).alias("rows"))
+    # One row per (group, label) pair: small enough for a per-group window.
+    total = F.sum("rows").over(Window.partitionBy(by))
+    return per.select(by, label, "rows", (F.col("rows") / total).alias("share"))

@@ -28,3 +28,33 @@ def read_table(spark: SparkSession, folder: str, name: str, row_identity: bool =
 
 
 IDENTITY_COLUMNS = (ROW_FILE, ROW_INDEX)
+
+
+def read_parquet_parts(spark: SparkSession, pattern: str) -> DataFrame:
+    """All Parquet parts matching ``pattern`` as one table, merging their schemas."""
+    return spark.read.option("mergeSchema", True).parquet(pattern)
+
+
+def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored alert table (Parquet)."""
+    return spark.read.parquet(path)
+
+
+def read_alert_table_jdbc(spark: SparkSession, url: str, table: str, lower_id: int, upper_id: int,
+                          partitions: int, properties: dict | None = None) -> DataFrame:
+    """The alert table from a database, read in ``partitions`` id ranges in parallel."""
+    return spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                           numPartitions=partitions, properties=properties or {})
+
+
+def union_parts(parts: list[DataFrame]) -> DataFrame:
+    """UNION ALL aligned by column name; columns a part lacks are NULL."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows, for a look at a table."""
+    return df.limit(n)
