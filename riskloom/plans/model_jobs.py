@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import LABEL, SERVICE_THRESHOLD, TrainingSettings
+from riskloom.config import LABEL, SERVICE_THRESHOLD, STREAM_SETTINGS, TrainingSettings
 from riskloom.functions.numeric import complete_features
+from riskloom.functions.rules import apply_rules
 from riskloom.operators import evaluation as ev
 from riskloom.operators import models, sampling
 from riskloom.operators.cards import weak_label_cards
@@ -113,9 +114,6 @@ def evaluate_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = models.load_model(spark, t.path)
     test = spark.read.parquet(t.test_path)
     scored = models.score(model, test)
-    from riskloom.functions.rules import apply_rules
-    from riskloom.config import STREAM_SETTINGS
-
     graded = apply_rules(scored, STREAM_SETTINGS)
     pairs = materialize(graded.select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"), "rule_flag"), "scored-holdout")
     cum = ev.cumulative(pairs)

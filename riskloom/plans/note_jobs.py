@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import notes
-from riskloom.session import use_utc
+from riskloom.operators import alerts as alert_ops
+from riskloom.operators import explain, notes
+from riskloom.session import run_folder, use_utc
 from riskloom.sources.tables import read_table
 
 
@@ -25,8 +26,6 @@ def pending_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_note_updates(spark: SparkSession, folder: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the note cache and write the result as a new cache version."""
-    from riskloom.session import run_folder
-
     merged = notes.upsert_notes(read_table(spark, folder, "note_cache"), updates)
     path = run_folder(spark, "note-cache") + "/notes"
     merged.write.parquet(path)
@@ -41,10 +40,6 @@ def generate_missing_notes(spark: SparkSession, folder: str, generate, limit_to_
     non-blank successes are merged into a new version of the cache.  Returns the
     generation results (key, explanation, error, generated_at).
     """
-    from riskloom.operators import alerts as alert_ops
-    from riskloom.operators import explain
-    from riskloom.session import run_folder
-
     use_utc(spark)
     stored = read_table(spark, folder, "alert_store")
     cache = read_table(spark, folder, "note_cache")

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.config import LABEL, MONEY_COLUMNS
+from riskloom.functions.numeric import complete_features
+from riskloom.functions.times import floor_minutes
 from riskloom.operators.events import validate_events as add_reject_reason
 from riskloom.operators.events import with_event_time
 from riskloom.session import materialize, run_folder, use_utc
 from riskloom.sources import topic
-from riskloom.sources.tables import read_table
+from riskloom.operators.replay import encode_history_events as encode
+from riskloom.operators.replay import replay_class_mix
+from riskloom.sources.history import history_features
+from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
 
 DECODED_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_timestamp", "json_ok") + topic.EVENT_FIELDS
 
@@ -46,18 +52,13 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
                                                                 "time_format")
 
 
-def _history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from riskloom.sources.tables import IDENTITY_COLUMNS
-
+def _history_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     use_utc(spark)
     return read_table(spark, folder, "txn_history", row_identity=True), list(IDENTITY_COLUMNS)
 
 
 def encode_history_events(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows as numbered JSON events, also written as one text line each."""
-    from riskloom.config import LABEL, MONEY_COLUMNS
-    from riskloom.operators.replay import encode_history_events as encode
-
     rows, identity = _history_rows(spark, folder)
     cond = F.col("type").isNotNull() & F.col(LABEL).isNotNull()
     for c in MONEY_COLUMNS:
@@ -69,10 +70,6 @@ def encode_history_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_history_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay as many events as there are candidate rows, 20% fraud, seed 42; also written as text."""
-    from riskloom.functions.numeric import complete_features
-    from riskloom.operators.replay import replay_class_mix
-    from riskloom.sources.history import history_features
-
     rows, identity = _history_rows(spark, folder)
     cands = history_features(rows, keep=identity + ["step"]).filter(
         complete_features() & F.col("isFraud").isNotNull())
@@ -84,8 +81,6 @@ def replay_history_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected topic messages per reject reason and hour of arrival, to watch producer health."""
-    from riskloom.functions.times import floor_minutes
-
     use_utc(spark)
     checked = add_reject_reason(topic.decode_events(read_table(spark, folder, "txn_stream")))
     rejected = checked.filter(F.col("reject_reason").isNotNull())
