@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import f1, ratio_or_zero
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import range_cuts, running_totals
 from riskloom.session import materialize
 
 
@@ -40,10 +40,11 @@ def cumulative(scored: DataFrame, label: str = "y", score: str = "s") -> Cumulat
         F.count(F.lit(1)).alias("at_score"),
     ).withColumn("one", F.lit(1))
     per_score = materialize(per_score, "score-counts")
-    run = running_totals(per_score, "threshold", ["pos", "neg", "one"], descending=True, materialized=True)
+    totals = per_score.agg(F.sum("pos"), F.sum("neg"), range_cuts(F.col("threshold"))).first()
+    run = running_totals(per_score, "threshold", ["pos", "neg", "one"], descending=True, materialized=True,
+                         cuts=totals[2])
     run = run.select("threshold", "pos", "neg", "at_score", F.col("cum_pos").alias("tp"),
                      F.col("cum_neg").alias("fp"), F.col("cum_one").cast("int").alias("point"))
-    totals = per_score.agg(F.sum("pos"), F.sum("neg")).first()
     return Cumulative(run, int(totals[0] or 0), int(totals[1] or 0))
 
 

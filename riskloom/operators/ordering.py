@@ -18,8 +18,14 @@ def top_n_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "ra
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def range_cuts(values: Column, buckets: int = 64):
+    """Aggregate giving approximate quantile cut points that split ``values`` into ``buckets`` ranges."""
+    return F.percentile_approx(values, [i / buckets for i in range(1, buckets)], 10000)
+
+
 def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], descending: bool = True,
-                   buckets: int = 64, prefix: str = "cum_", materialized: bool = False) -> DataFrame:
+                   buckets: int = 64, prefix: str = "cum_", materialized: bool = False,
+                   cuts: list | None = None) -> DataFrame:
     """Running sums of ``sum_cols`` along ``order_col`` (one row per distinct value).
 
     A window over the whole table would run in one task.  Instead the values are
@@ -29,7 +35,8 @@ def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], desce
     """
     if not materialized:
         counts = materialize(counts, "running-totals")
-    cuts = counts.agg(F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)], 10000)).first()[0]
+    if cuts is None:
+        cuts = counts.agg(range_cuts(F.col(order_col), buckets)).first()[0]
     cuts = sorted(set(c for c in (cuts or []) if c is not None))
     v = F.col(order_col)
     cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
