@@ -73,4 +73,7 @@ class TrainingSettings:
     max_depth: int = 30
     max_bins: int = 256
     tree_memory_mb: int = 1024
+    # Share of the training side held out to choose the threshold; 0 chooses it
+    # on the test side, as the original notebook did.
+    validation_share: float = 0.0
     threshold_grid: tuple = tuple(k / 10 for k in range(1, 10))

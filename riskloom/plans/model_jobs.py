@@ -64,12 +64,21 @@ def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings =
     sizes = {r["split"]: r["count"] for r in spark.read.parquet(f"{base}/split").groupBy("split").count().collect()}
     test = spark.read.parquet(f"{base}/split/split=test")
     train_side = spark.read.parquet(f"{base}/split/split=train")
+    tuning = None
+    if settings.validation_share > 0:
+        parts = sampling.stratified_split(train_side, LABEL, settings.validation_share, settings.seed, IDENTITY,
+                                          salt="validation")
+        parts = materialize(parts, "validation-split")
+        tuning = parts.filter(F.col("split") == "test").drop("split")
+        train_side = parts.filter(F.col("split") == "train").drop("split")
     train = materialize(sampling.undersample(train_side, LABEL, settings.minority_ratio, settings.seed, IDENTITY),
                         "undersampled")
     encoding = fit_encoding(train)
     model = models.fit_forest(train, encoding, settings)
     pairs = materialize(_scored_pairs(model, test).select("y", "s"), "scored-test")
-    best = ev.best_threshold(ev.threshold_sweep(pairs, list(settings.threshold_grid))).first()
+    tune_pairs = pairs if tuning is None else _scored_pairs(model, tuning).select("y", "s")
+    best = ev.best_threshold(ev.threshold_sweep(tune_pairs, list(settings.threshold_grid))).first()
+    test_f1 = ev.threshold_sweep(pairs, [float(best["threshold"])]).first()["f1"]
     auc = ev.roc_auc(ev.cumulative(pairs)).first()["auc"]
     model_id = "rf-" + base.rsplit("-", 1)[-1]
     models.save_model(spark, model, f"{base}/model", best["threshold"], "RandomForestClassifier", encoding,
@@ -77,7 +86,7 @@ def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings =
     test_rows = sizes.get("test", 0)
     return TrainedForest(model_id, f"{base}/model", model, encoding, float(best["threshold"]),
                          test_rows + sizes.get("train", 0), train.count(), test_rows, f"{base}/split/split=test",
-                         auc, float(best["f1"]))
+                         auc, float(test_f1))
 
 
 _LATEST: dict[str, TrainedForest] = {}

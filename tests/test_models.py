@@ -81,3 +81,13 @@ def test_encoding_unseen_type_is_zero(spark, sf_dir):
                                 "type string, amount double, oldbalanceOrg double, newbalanceOrig double, "
                                 "oldbalanceDest double, newbalanceDest double").select(enc.array().alias("f")).first()
     assert row["f"] == [0.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+
+
+def test_threshold_tuned_on_validation_split(spark, sf_dir):
+    from dataclasses import replace
+
+    settings = replace(model_jobs.SETTINGS, validation_share=0.25, trees=20)
+    t = model_jobs.train_forest(spark, sf_dir, settings)
+    assert t.threshold in [k / 10 for k in range(1, 10)]
+    assert t.test_rows == math.ceil(0.2 * t.sampled_rows)
+    assert 0.0 <= t.test_f1 <= 1.0
