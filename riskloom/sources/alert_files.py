@@ -57,17 +57,23 @@ def parse_alert_csv(files: DataFrame) -> DataFrame:
     """One typed alert row per non-empty data line, matched to its file's header by name.
 
     ``line_no`` counts from 1 for the header.  Empty cells, cells that do not
-    convert and columns a file lacks are NULL; unknown columns are ignored.
+    convert and columns a file lacks are NULL; unknown columns are ignored.  A
+    cell holding just two quotes is the empty text.
     """
     lines = files.select("path", F.split(F.col("content"), "\r?\n").alias("_lines"))
     header = F.transform(F.split(F.col("_lines")[0], ","), lambda h: F.substring_index(F.trim(h), "/", -1))
-    rows = lines.select("path", header.alias("_header"), F.posexplode("_lines").alias("_pos", "_line"))
+    # The header is computed before the explode, so exploded lines do not each
+    # carry the file's whole line array.
+    with_header = lines.select("path", header.alias("_header"), "_lines")
+    rows = with_header.select("path", "_header", F.posexplode("_lines").alias("_pos", "_line"))
     rows = rows.filter((F.col("_pos") >= 1) & (F.length("_line") > 0))
     rows = rows.withColumn("_cells", F.split(F.col("_line"), ",", -1))
     values = {}
     for name in ALERT_COLUMNS:
         idx = F.array_position(F.col("_header"), name).cast("int")
-        cell = F.nullif(F.when(idx > 0, F.get(F.col("_cells"), idx - 1)), F.lit(""))
+        text = F.get(F.col("_cells"), idx - 1)
+        # An empty cell is NULL; a cell of two quotes is the empty text, as a CSV writer emits it.
+        cell = F.when(idx > 0, F.when(text == F.lit('""'), F.lit("")).otherwise(F.nullif(text, F.lit(""))))
         if name in ALERT_INT_COLUMNS:
             cell = cell.try_cast("int")
         elif name in ALERT_DOUBLE_COLUMNS:

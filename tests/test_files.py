@@ -15,7 +15,7 @@ def listing(spark):
     # Made-up folder listing: data files, a hidden checksum, a log file, odd headers and line ends.
     files = [
         ("/a/part-1.csv", f"{HEADER}\ntxn_1,1772382284.1,TRANSFER,10.5,0.9,high,1\n\ntxn_2,,DEBIT,,x,low,1\n"),
-        ("/a/part-2.csv", " data/severity ,timestamp,transaction_id\r\ncritical,1772382285,txn_3\r\n"),
+        ("/a/part-2.csv", " data/severity ,timestamp,transaction_id\r\ncritical,1772382285,txn_3\r\nlow,\"\",txn_4\r\n"),
         ("/a/part-3.csv", HEADER + "\n"),
         ("/a/part-4.csv", ""),
         ("/a/.part-1.csv.crc", "crc"),
@@ -34,7 +34,8 @@ def test_inventory_skips_hidden(spark):
 
 def test_read_aligns_by_header(spark):
     rows = {(r["path"], r["line_no"]): r for r in alert_files.read_alert_files(listing(spark)).collect()}
-    assert set(rows) == {("/a/part-1.csv", 2), ("/a/part-1.csv", 4), ("/a/part-2.csv", 2)}
+    assert set(rows) == {("/a/part-1.csv", 2), ("/a/part-1.csv", 4), ("/a/part-2.csv", 2), ("/a/part-2.csv", 3)}
+    assert rows[("/a/part-2.csv", 3)]["timestamp"] == ""
     assert rows[("/a/part-1.csv", 2)]["amount"] == 10.5
     assert rows[("/a/part-1.csv", 4)]["amount"] is None and rows[("/a/part-1.csv", 4)]["ml_score"] is None
     third = rows[("/a/part-2.csv", 2)]
