@@ -16,7 +16,7 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators import models, sampling
 from riskloom.operators.cards import weak_label_cards
 from riskloom.operators.features import balanced_class_weights as class_weights
-from riskloom.operators.features import FeatureEncoding, encode, fit_encoding
+from riskloom.operators.features import FeatureEncoding, categories, encode, fit_encoding
 from riskloom.session import materialize, run_folder, use_utc
 from riskloom.sources.history import history_features
 from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
@@ -215,8 +215,8 @@ def train_weak_label_logistic(spark: SparkSession, folder: str) -> DataFrame:
     split = sampling.random_split(rows, SETTINGS.test_share, SETTINGS.seed, ["transaction_id"])
     split = materialize(split, "card-split")
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    devices = [r[0] for r in train.select("device_type").distinct().orderBy("device_type").collect()]
-    merchants = [r[0] for r in train.select("merchant").distinct().orderBy("merchant").collect()]
+    devices = categories(train, "device_type")
+    merchants = categories(train, "merchant")
     enc = _card_encoding(devices, merchants)
     model = models.fit_logistic(train, enc, 1000, label="weak_label")
     pairs = models.score(model, test).select(F.col("weak_label").alias("y"), F.col("ml_score").alias("s"))
