@@ -64,7 +64,10 @@ def decode_events(messages: DataFrame, value: str = "value", keep_value: bool =
     for c in STRING_FIELDS:
         fields[c] = F.when(F.col("json_ok") & _is_json_string(raw, c), typed[c])
     for c in MONEY_COLUMNS:
-        fields[c] = F.when(F.col("json_ok"), typed[c])
+        # The JSON reader also turns the quoted text "NaN" into NaN; only the bare
+        # token counts as a number, so a NaN whose value was quoted becomes NULL.
+        quoted_nan = F.isnan(typed[c]) & _is_json_string(raw, c)
+        fields[c] = F.when(F.col("json_ok") & ~F.coalesce(quoted_nan, F.lit(False)), typed[c])
     fields["is_fraud_true"] = F.when(F.col("json_ok"), typed["is_fraud_true"].try_cast("int"))
     return with_ok.select(*keep, "json_ok", *[v.alias(k) for k, v in fields.items()])
 

@@ -27,6 +27,8 @@ EDGE_VALUES = [
     '"oldbalanceOrg": 1, "newbalanceOrig": 2, "oldbalanceDest": 3, "newbalanceDest": null}',
     '{"timestamp": " 2026-03-01T07:08:27Z ", "type": "PAYMENT"}',
     '{"timestamp": "2026-02-30T10:00:00"}', '{"timestamp": "not-a-time"}', '{"timestamp": "1772382284."}',
+    '{"type": "DEBIT", "amount": "NaN", "oldbalanceOrg": NaN, "newbalanceOrig": 1, "oldbalanceDest": 1, '
+    '"newbalanceDest": 1}',
 ]
 
 
