@@ -196,7 +196,7 @@ def score_density(scored: DataFrame, bins: int = 50, label: str = "y", score: st
         F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
         F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    # ``bounds`` has one row per label value, so it is small enough to broadcast.
+    # ``bounds`` has one row per label value (two for a 0/1 label): safe to broadcast.
     binned = scored.select(F.col(label).alias("label"), F.col(score).alias("_s")).join(F.broadcast(bounds), "label")
     binned = binned.withColumn("bin", _bin_expr(bins))
     counts = binned.groupBy("label", "bin").agg(F.count(F.lit(1)).alias("rows"))
@@ -211,6 +211,11 @@ def score_density(scored: DataFrame, bins: int = 50, label: str = "y", score: st
 
 
 def _bin_expr(bins: int) -> Column:
+    """Bin of ``_s`` such that lo + b*w <= s < lo + (b+1)*w, the top edge in the last bin.
+
+    The division gives a first guess; the two comparisons correct it where
+    floating-point rounding put a score on the wrong side of an edge.
+    """
     s, lo, w = F.col("_s"), F.col("lo"), F.col("w")
     k = F.least(F.greatest(F.floor((s - lo) / w).cast("int"), F.lit(0)), F.lit(bins - 1))
     k = F.when(s < lo + k * w, k - 1).otherwise(k)
