@@ -57,3 +57,17 @@ def test_backfill_rerun_appends_nothing(spark, sf_dir):
     assert after.select("id").distinct().count() == after.count()
     assert after.filter(F.col("id") > store.agg(F.max("id")).first()[0]).count() == added
     assert alert_files.backfill_rows(files, after).count() == 0
+
+
+def test_last_files_by_name_or_time(spark):
+    # Made-up listing where name order and time order disagree.
+    header = "transaction_id,timestamp\n"
+    rows = [("/f/part-1.csv", dt.datetime(2026, 3, 3), header + "a,1\n"),
+            ("/f/part-2.csv", dt.datetime(2026, 3, 1), header + "b,2\n"),
+            ("/f/part-3.csv", dt.datetime(2026, 3, 2), header + "c,3\n"),
+            ("/f/sub/part-9.csv", dt.datetime(2026, 3, 9), header + "z,9\n")]
+    listing = spark.createDataFrame([(p, t, len(c), c) for p, t, c in rows],
+                                    "path string, modification_time timestamp, length long, content string")
+    by_name = {r["transaction_id"] for r in alert_files.read_last_files(listing, "/f", 2).collect()}
+    by_time = {r["transaction_id"] for r in alert_files.read_last_files(listing, "/f", 2, by="modified").collect()}
+    assert by_name == {"b", "c"} and by_time == {"a", "c"}
