@@ -212,11 +212,11 @@ def _yes_no(col: str) -> Column:
 
 def format_alerts(alerts: DataFrame) -> DataFrame:
     """Report view for people: renamed columns, money text and readable flags."""
-    ts = epoch_seconds_to_ts("timestamp")
+    whole_seconds = F.timestamp_seconds(F.floor("timestamp"))
     return alerts.select(
         "id",
         F.col("transaction_id").alias("transaction"),
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("time"),
+        F.date_format(whole_seconds, "yyyy-MM-dd HH:mm:ss").alias("time"),
         "type",
         F.when(F.col("amount").isNull(), "N/A")
         .otherwise(F.concat(F.lit("$"), F.format_number("amount", 2))).alias("amount_text"),

@@ -1,6 +1,6 @@
 -- Report view of every stored alert.
 SELECT id, transaction_id AS transaction,
-       strftime(make_timestamp(CAST(round("timestamp" * 1000000.0) AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS time,
+       strftime(make_timestamp(CAST(floor("timestamp") AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS time,
        type,
        CASE WHEN amount IS NULL THEN 'N/A' ELSE '$' || format('{:,.2f}', amount) END AS amount_text,
        ml_score AS fraud_score, upper(severity) AS risk_level,
