@@ -40,7 +40,7 @@ def _norm(v, places):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, places)) for k, x in v.items())
+        return tuple(_norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "item"):
