@@ -12,22 +12,27 @@ smaller id.  Such strings are found by sorting suffixes, so that equal ones beco
    differs from the one before.  Owners combine the sorted runs with loser trees, in which two
    suffixes are compared from the first byte on that isn't known to be equal.
 4. Among neighbours with the same anchor, each span is looked up by its bytes.
+
+Of equal whole texts only the first one sends suffixes, as all others go completely.  Texts
+are packed and compressed in runs of bounded size when they are first read, and these
+packs are what later steps move.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import exchange
-from riskloom.llm.arrays import Substrings, pieces, spread
+from riskloom.llm.arrays import Substrings, mix64, pieces, spread
 from riskloom.llm.near import row_id
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
@@ -35,7 +40,9 @@ from riskloom.sources.tables import read_table
 SPAN = 50
 ANCHOR = 24
 #: Texts of about so many bytes are sorted together.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
+#: Enough for the rows of a run, as each counts for eight bytes at least.
+PLACE_BITS = 24
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +65,8 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     same = inside[1:-1] & inside[:-2] & (place[1:] == place[:-1])
     first = np.flatnonzero(inside[:-1] & ~np.append(False, same))
     last = np.flatnonzero(inside[:-1] & ~np.append(same, False))
-    return first, last, place[first], hashes[place[first]]
+    # Anchors have low hashes; mixed again, they spread evenly over owners.
+    return first, last, place[first], mix64(hashes[place[first]]) >> np.uint64(64 - exchange.HASH_BITS)
 
 
 def _shared_in_run(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,46 +78,89 @@ def _shared_in_run(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray
     return distinct, place, low < high
 
 
+def _pack(texts: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(texts.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packs: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(packs["pack"][0].as_py()).read_all().combine_chunks()
+
+
 def _announce(owners: int):
-    """Split a task's documents into runs; announce each run's anchors to their owners."""
+    """Pack a task's documents into runs, list them, and announce each run's anchors to their owners."""
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, found, size = TaskContext.get().partitionId() << 24, [], 0
+        run, held, found, size = TaskContext.get().partitionId() << 10, [], [], 0
 
-        def sent():
-            out = exchange.messages(np.unique(np.concatenate(found)), owners)
-            return pa.RecordBatch.from_pydict({
-                "row_id": pa.nulls(len(out), pa.int64()), "text_hash": pa.nulls(len(out), pa.int64()),
-                "run": pa.array([run] * len(out), pa.int64()), "owner": pa.array([o for o, _, _ in out], pa.int32()),
-                "message": pa.array([m for _, _, m in out], pa.binary())})
+        def finished():
+            texts = pa.Table.from_batches(held)
+            yield from _rows(_RUNS, run=[run], pack=[_pack(texts.select(["doc_id", "row_id", "text"]))])
+            listed = {name: texts[name].combine_chunks() for name in ("row_id", "text_hash", "check", "bytes")}
+            yield from _rows(_RUNS, run=[run] * len(texts), place=np.arange(len(texts)), **listed)
+            sent = exchange.messages(np.unique(np.concatenate(found)), owners)
+            yield from _rows(_RUNS, run=[run] * len(sent), owner=[o for o, _, _ in sent], message=[m for _, _, m in sent])
 
         for batch in batches:
             for low, high, data, offsets in pieces(batch["text"]):
+                held.append(batch.slice(low, high - low))
                 found.append(np.unique(anchored(data, offsets)[3]))
-                size += len(data)
-                yield pa.RecordBatch.from_pydict({
-                    "row_id": batch["row_id"][low:high], "text_hash": batch["text_hash"][low:high],
-                    "run": pa.array([run] * (high - low), pa.int64()), "owner": pa.nulls(high - low, pa.int32()),
-                    "message": pa.nulls(high - low, pa.binary())})
+                size += len(data) + 8 * (high - low)
                 if size >= RUN_BYTES:
-                    yield sent()
-                    run, found, size = run + 1, [], 0
-        if found:
-            yield sent()
+                    yield from finished()
+                    run, held, found, size = run + 1, [], [], 0
+        if held:
+            yield from finished()
 
     return announce
 
 
-_SORTED = ("row_id long, text_hash long, begins array<int>, ends array<int>, "
-           "owner int, common binary, sizes binary, tails binary, documents binary, places binary")
+def _rows(schema: pa.Schema, **columns) -> Iterator[pa.RecordBatch]:
+    """A batch with the given columns; all others are null."""
+    size = len(next(iter(columns.values())))
+    if size:
+        yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else
+                                          pa.nulls(size, f.type) for f in schema], schema=schema)
+
+
+def _schema(columns: str) -> pa.Schema:
+    """An Arrow schema from "name type" pairs, so that Spark and Arrow share one description."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
+
 
+#: A run has its pack of texts, a row for each text, and its messages.
+_RUN_COLUMNS = ("run long, pack binary, place long, row_id long, text_hash long, check long, bytes long, "
+                "owner int, message binary")
+_RANGE_COLUMNS = "run long, place int, begins array<int>, ends array<int>"
+_SUFFIX_COLUMNS = (f"{_RANGE_COLUMNS}, owner int, common binary, sizes binary, tails binary, documents binary, "
+                   "texts binary, starts binary")
+_RUNS, _RANGES, _SUFFIXES = map(_schema, (_RUN_COLUMNS, _RANGE_COLUMNS, _SUFFIX_COLUMNS))
 
-def _ranges(documents: list[tuple[int, int]], begins: list[int], ends: list[int]) -> pd.DataFrame:
-    """Removed ranges of bytes, gathered by document."""
-    frame = pd.DataFrame({"document": documents, "begins": begins, "ends": ends})
-    found = frame.groupby("document", sort=False).agg(list)
-    return pd.DataFrame({"row_id": [d[0] for d in found.index], "text_hash": [d[1] for d in found.index],
-                         "begins": found["begins"].astype(object), "ends": found["ends"].astype(object)})
+
+def _ranges(gone: array) -> pa.Table:
+    """Removed ranges by text, from text, begin and end of each; touching ones are joined.
+
+    A text is known by its run, shifted by ``PLACE_BITS``, plus its place in it.
+    """
+    text, begin, end = np.frombuffer(gone, np.int64).reshape(-1, 3).T
+    order = np.lexsort((begin, text))
+    text, begin, end = text[order], begin[order], end[order]
+    new = np.append(True, text[1:] != text[:-1])[:len(order)]
+    # Raised by text, ends never fall below those of the text before.
+    raised = (np.cumsum(new) - 1) * (int(end.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(end + raised)
+    apart = new | np.append(True, begin[1:] + raised[1:] > reach[:-1])[:len(order)]
+    first, last = np.flatnonzero(apart), np.flatnonzero(np.append(apart[1:], True)[:len(order)])
+    at = np.flatnonzero(new[first])
+    bounds = pa.array(np.append(at, len(first)), pa.int32())
+    known = text[first[at]]
+    columns = [pa.array(known >> PLACE_BITS), pa.array(known & ((1 << PLACE_BITS) - 1), pa.int32()),
+               pa.ListArray.from_arrays(bounds, pa.array(begin[first], pa.int32())),
+               pa.ListArray.from_arrays(bounds, pa.array((reach - raised)[last], pa.int32()))]
+    return pa.Table.from_arrays(columns, schema=_RANGES)
 
 
 def front_coded(suffixes: list[bytes]) -> tuple[bytes, bytes, bytes]:
@@ -131,34 +182,37 @@ def equal_bytes(a: bytes, b: bytes, known: int) -> int:
 def _sort_run(owners: int):
     """Sort the suspect suffixes of a run.  Repeats inside the run are settled, the first ones go to the owners."""
 
-    def sort_run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, column = texts.num_rows, texts["text"].combine_chunks()
-        ids, texts_hashes = texts["row_id"].to_numpy(), texts["text_hash"].to_numpy()
+    def sort_run(packs: pa.Table, known: pa.Table) -> pa.Table:
+        texts, gone, coded = _unpack(packs), array("q"), []
+        run, ids = packs["run"][0].as_py() << PLACE_BITS, texts["row_id"].to_numpy()
+        copies = np.zeros(len(ids), dtype=bool)
+        copies[known["copy"].drop_null().to_numpy()] = True
         groups, raw = [], []
-        for low, _, data, offsets in pieces(column):
+        for low, high, data, offsets in pieces(texts["text"]):
             first, last, place, hashes = anchored(data, offsets)
             row = np.searchsorted(offsets, first, side="right") - 1
             groups.append(np.stack([np.full(len(first), len(raw)), row + low, first, last, place, offsets[row]]))
             raw.append((data.tobytes(), hashes))
-        if not rows or not len(hashes := np.concatenate([h for _, h in raw])):
-            return _SCHEMA.empty_table()
+            for i in np.flatnonzero(copies[low:high] & (np.diff(offsets) >= SPAN)):
+                gone.extend((run + low + int(i), 0, int(offsets[i + 1] - offsets[i])))
         piece, row, first, last, place, start = np.concatenate(groups, axis=1)
-        distinct, at, shared = _shared_in_run(hashes, row)
-        bitmaps = dict(zip(answers["owner"].to_pylist(), answers["shared"].to_pylist()))
-        sent = exchange.parts(distinct, owners)
-        for owner, low, high in sent:
+        distinct, at, shared = _shared_in_run(np.concatenate([h for _, h in raw]), row)
+        bitmaps = {o: b for o, b in zip(known["owner"].to_pylist(), known["shared"].to_pylist()) if b is not None}
+        parts = exchange.parts(distinct, owners)
+        for owner, low, high in parts:
             bits = np.unpackbits(np.array(bitmaps[owner], "<i8").view(np.uint8), bitorder="little")
             shared[low:high] |= bits[:high - low].astype(bool)
-        owner_of = np.repeat([o for o, _, _ in sent], [h - l for _, l, h in sent])
+        owner_of = np.repeat([o for o, _, _ in parts], [high - low for _, low, high in parts])
         suspects: dict[int, list] = {}
-        kept = np.flatnonzero(shared[at])
-        for o, p, r, f, e, a, s in zip(*(x[kept].tolist() for x in (owner_of[at], piece, row, first, last, place, start))):
-            text = raw[p][0]
-            # From the anchor on, then what stands before it; the last byte tells how much that is.
-            suffix = text[a:e + SPAN] + text[f:a] + bytes((a - f,))
-            suspects.setdefault(o, []).append((suffix, int(ids[r]), int(texts_hashes[r]), f - s))
-        gone, coded = ([], [], []), []
-        for owner, found in suspects.items():
+        kept = np.flatnonzero(shared[at] & ~copies[row])
+        if len(kept):
+            for o, p, r, f, e, a, s in zip(*(x[kept].tolist() for x in (owner_of[at], piece, row, first, last, place, start))):
+                text = raw[p][0]
+                # From the anchor on, then what stands before it; the last byte tells how much that is.
+                suffix = text[a:e + SPAN] + text[f:a] + bytes((a - f,))
+                suspects.setdefault(o, []).append((suffix, int(ids[r]), run + r, f - s))
+        while suspects:
+            owner, found = suspects.popitem()
             found.sort()
             firsts, before, lowest = [], None, 0
             for entry in found:
@@ -167,32 +221,25 @@ def _sort_run(owners: int):
                 if entry[1] == lowest:
                     firsts.append(entry)
                 else:
-                    gone[0].append(entry[1:3])
-                    gone[1].append(entry[3])
-                    gone[2].append(entry[3] + len(before) - 1)
+                    gone.extend((*entry[2:], entry[3] + len(before) - 1))
             common, sizes, tails = front_coded([e[0] for e in firsts])
-            coded.append({"owner": owner, "common": common, "sizes": sizes, "tails": tails,
-                          "documents": np.array([e[1:3] for e in firsts], np.int64).tobytes(),
-                          "places": np.array([e[3] for e in firsts], np.int32).tobytes()})
-        return pa.Table.from_pylist(_ranges(*gone).to_dict("records") + coded, schema=_SCHEMA)
+            coded.append({"owner": owner, "common": common, "sizes": sizes, "tails": tails, **{
+                name: np.array([e[i] for e in firsts], np.int64).tobytes()
+                for i, name in enumerate(("documents", "texts", "starts"), 1)}})
+        return pa.concat_tables([_ranges(gone), pa.Table.from_pylist(coded, schema=_SUFFIXES)],
+                                promote_options="default").select(_SUFFIXES.names)
 
     return sort_run
 
 
-_MESSAGE = ["owner", "common", "sizes", "tails", "documents", "places"]
-_SCHEMA = pa.schema([("row_id", pa.int64()), ("text_hash", pa.int64()), ("begins", pa.list_(pa.int32())),
-                     ("ends", pa.list_(pa.int32())), ("owner", pa.int32()), *((n, pa.binary()) for n in _MESSAGE[1:])])
-
-
-def _run_entries(message) -> Iterator[tuple[int, bytes, tuple[int, int], int]]:
-    """The entries of one front-coded run: bytes in common with the one before, suffix, document, place."""
-    documents = np.frombuffer(message.documents, np.int64).reshape(-1, 2).tolist()
-    places = np.frombuffer(message.places, np.int32).tolist()
-    before, at = b"", 0
-    for common, size, document, place in zip(message.common, message.sizes, documents, places):
+def _run_entries(message: dict) -> Iterator[tuple]:
+    """The entries of one front-coded run: bytes in common with the one before, suffix, document, text, start."""
+    numbers = [np.frombuffer(message[name], np.int64) for name in ("documents", "texts", "starts")]
+    before, at, tails = b"", 0, message["tails"]
+    for i, (common, size) in enumerate(zip(message["common"], message["sizes"])):
         end = at + size - common
-        before, at = before[:common] + message.tails[at:end], end
-        yield common, before, tuple(document), place
+        before, at = before[:common] + tails[at:end], end
+        yield common, before, *(int(n[i]) for n in numbers)
 
 
 def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
@@ -231,62 +278,67 @@ def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def _repeated(entries: list[tuple[bytes, tuple[int, int], int]]) -> Iterator[tuple[tuple[int, int], int, int]]:
-    """Ranges to remove, among suffixes with one anchor: those of spans that a smaller document has."""
+def _repeated(entries: list[tuple[bytes, int, int, int]], gone: array) -> None:
+    """Add to ``gone`` the spans that a smaller document has, among suffixes of one anchor.
+
+    An entry has the suffix, its document's id, its text, and where in the text its first span starts.
+    """
     lowest: dict[bytes, int] = {}
-    for suffix, document, _ in entries:
-        lowest[suffix] = min(lowest.get(suffix, document[0]), document[0])
-    if len(lowest) == 1:
-        yield from ((document, place, place + len(suffix) - 1) for suffix, document, place in entries
-                    if document[0] > lowest[suffix])
-        return
-    texts = {suffix: suffix[-1 - suffix[-1]:-1] + suffix[:-1 - suffix[-1]] for suffix in lowest}
-    # Equal spans have their anchor at the same place, so one such place is looked at a time.
-    for before in range(SPAN - ANCHOR + 1):
-        spans: dict[bytes, int] = {}
-        for suffix, text in texts.items():
-            at = suffix[-1] - before
-            if 0 <= at <= len(text) - SPAN:
-                span = text[at:at + SPAN]
-                spans[span] = min(spans.get(span, lowest[suffix]), lowest[suffix])
-        for suffix, document, place in entries:
-            at = suffix[-1] - before
-            if 0 <= at <= len(texts[suffix]) - SPAN and spans[texts[suffix][at:at + SPAN]] < document[0]:
-                yield document, place + at, place + at + SPAN
-
-
-def _merge_runs(sent: pd.DataFrame) -> pd.DataFrame:
-    gone, near = ([], [], []), []
-
-    def settle():
-        if len(near) > 1:
-            for found in _repeated(near):
-                for to, value in zip(gone, found):
-                    to.append(value)
-
-    for common, *entry in merged([_run_entries(m) for m in sent.itertuples()]):
-        if common < ANCHOR:
-            settle()
-            near.clear()
+    for suffix, document, _, _ in entries:
+        lowest[suffix] = min(lowest.get(suffix, document), document)
+    again = dict.fromkeys(lowest, 0)  # of the lowest document's spans: a bit for each that is a repeat
+    if len(lowest) > 1:
+        texts = {suffix: suffix[-1 - suffix[-1]:-1] + suffix[:-1 - suffix[-1]] for suffix in lowest}
+        # Equal spans have their anchor at the same place, so one such place is looked at a time.
+        for before in range(SPAN - ANCHOR + 1):
+            spans, found = {}, []
+            for suffix, text in texts.items():
+                at = suffix[-1] - before
+                if 0 <= at <= len(text) - SPAN:
+                    span, document = text[at:at + SPAN], lowest[suffix]
+                    found.append((suffix, at, span))
+                    spans[span] = min(spans.get(span, document), document)
+            for suffix, at, span in found:
+                if spans[span] < lowest[suffix]:
+                    again[suffix] |= 1 << at
+    for suffix, document, text, place in entries:
+        if document > lowest[suffix]:
+            gone.extend((text, place, place + len(suffix) - 1))
+        elif bits := again[suffix]:
+            for at in range(bits.bit_length()):
+                if bits >> at & 1:
+                    gone.extend((text, place + at, place + at + SPAN))
+
+
+def _merge_runs(sent: pa.Table) -> pa.Table:
+    """Combine the runs sent to an owner; ranges that were settled before pass through."""
+    settled, gone, near = pc.is_null(sent["owner"]), array("q"), []
+    for common, *entry in merged([_run_entries(m) for m in sent.filter(pc.invert(settled)).to_pylist()]):
+        if common < ANCHOR and near:
+            _repeated(near, gone)
+            near = []
         near.append(entry)
-    settle()
-    return _ranges(*gone)
+    _repeated(near, gone)
+    return pa.concat_tables([_ranges(gone), sent.filter(settled).select(_RANGES.names).cast(_RANGES)])
 
 
-def _cut(text: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
-    """Sizes before and after removing the given ranges, the number of gaps, and a digest of what is left."""
+def _cut(packs: pa.Table, ranges: pa.Table) -> pa.Table:
+    """Of each text in a run: sizes before and after removing its ranges, the number of gaps, a digest of the rest."""
+    texts, gone = _unpack(packs), {}
+    for place, *range_ in zip(*(ranges[n].to_pylist() for n in ("place", "begins", "ends"))):
+        gone.setdefault(place, []).append(range_)
     out = []
-    for value, first, last in zip(text, begins, ends):
-        data = np.frombuffer((value.as_py() or "").encode(), np.uint8)
-        change = np.zeros(len(data) + 1, np.int32)
-        if first.is_valid:
-            np.add.at(change, first.values.to_numpy(), 1)
-            np.add.at(change, last.values.to_numpy(), -1)
-        kept = np.cumsum(change[:-1]) == 0
-        gaps = np.count_nonzero(~kept & np.append(True, kept[:-1])[:len(kept)])
-        out.append((len(data), len(data) - int(kept.sum()), int(gaps), hashlib.sha256(data[kept].tobytes()).hexdigest()))
-    columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(),) * 3 + (pa.string(),))]
-    return pa.StructArray.from_arrays(columns, ["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    for _, _, data, offsets in pieces(texts["text"]):
+        for low, high in zip(offsets[:-1], offsets[1:]):
+            text, change = data[low:high], np.zeros(high - low + 1, np.int32)
+            for begins, ends in gone.get(len(out), ()):
+                np.add.at(change, begins, 1)
+                np.add.at(change, ends, -1)
+            kept = np.cumsum(change[:-1]) == 0
+            gaps = np.count_nonzero(~kept & np.append(True, kept[:-1])[:len(kept)])
+            out.append((len(text), len(text) - int(kept.sum()), gaps, hashlib.sha256(text[kept].tobytes()).hexdigest()))
+    return pa.table({"doc_id": texts["doc_id"], **{name: [o[i] for o in out] for i, name in enumerate(
+        ("n_bytes", "n_removed", "n_spans", "kept_sha256"))}})
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -296,23 +348,23 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     repeats of each other.  A row without an id is placed by a hash of its text.
     """
     owners = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select("doc_id", row_id(F.col("doc_id"), F.col("text")).alias("row_id"),
-                             F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = materialize(texts.select("row_id", "text_hash", "text").mapInArrow(
-        _announce(owners), "row_id long, text_hash long, run long, owner int, message binary"), "anchors")
-    answers = exchange.answer(runs.filter("message is not null").select("run", "owner", "message"))
-    placed = runs.filter("message is null").select("row_id", "text_hash", "run").dropDuplicates(["row_id", "text_hash"])
-    together = texts.select("row_id", "text_hash", "text").join(placed, ["row_id", "text_hash"])
-    found = materialize(together.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(
-        _sort_run(owners), _SORTED), "sorted-suffixes")
-    ranges = "row_id long, text_hash long, begins array<int>, ends array<int>"
-    gone = found.filter("owner is null").select("row_id", "text_hash", "begins", "ends").union(
-        found.filter("owner is not null").select(*_MESSAGE).groupBy("owner").applyInPandas(_merge_runs, ranges))
-    gone = gone.groupBy("row_id", "text_hash").agg(F.flatten(F.collect_list("begins")).alias("begins"),
-                                                   F.flatten(F.collect_list("ends")).alias("ends"))
-    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return texts.join(gone, ["row_id", "text_hash"], "left").select(
-        "doc_id", cut("text", "begins", "ends").alias("cut")).select("doc_id", "cut.*")
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), row_id(F.col("doc_id"), F.col("text")).alias("row_id"),
+        F.xxhash64(text).alias("text_hash"), F.crc32(text).alias("check"),
+        F.octet_length(text).cast("long").alias("bytes"), text.alias("text"))
+    runs = materialize(texts.mapInArrow(_announce(owners), _RUN_COLUMNS), "text-runs")
+    packs = runs.filter("pack is not null").select("run", "pack")
+    listed, same = runs.filter("row_id is not null"), ["text_hash", "check", "bytes"]
+    original = listed.groupBy(*same).agg(F.min("row_id").alias("first"), F.max("row_id").alias("last")).filter("first < last")
+    copies = listed.join(original, same).filter("row_id > first").select("run", F.col("place").alias("copy"))
+    known = exchange.answer(runs.filter("message is not null").select("run", "owner", "message"))
+    known = known.unionByName(copies, allowMissingColumns=True)
+    suffixes = packs.groupBy("run").cogroup(known.groupBy("run")).applyInArrow(_sort_run(owners), _SUFFIX_COLUMNS)
+    receiver = F.coalesce("owner", F.pmod("run", F.lit(owners)).cast("int"))
+    gone = materialize(suffixes.groupBy(receiver).applyInArrow(_merge_runs, _RANGE_COLUMNS), "repeated-ranges")
+    return packs.groupBy("run").cogroup(gone.groupBy("run")).applyInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
