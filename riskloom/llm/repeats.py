@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +85,8 @@ def _pack(texts: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packs: pa.Table) -> pa.Table:
-    return pa.ipc.open_stream(packs["pack"][0].as_py()).read_all().combine_chunks()
+def _unpack(pack: bytes) -> pa.Table:
+    return pa.ipc.open_stream(pack).read_all().combine_chunks()
 
 
 def _announce(owners: int):
@@ -135,8 +135,7 @@ def _schema(columns: str) -> pa.Schema:
 _RUN_COLUMNS = ("run long, pack binary, place long, row_id long, text_hash long, check long, bytes long, "
                 "owner int, message binary")
 _RANGE_COLUMNS = "run long, place int, begins array<int>, ends array<int>"
-_SUFFIX_COLUMNS = (f"{_RANGE_COLUMNS}, owner int, common binary, sizes binary, tails binary, documents binary, "
-                   "texts binary, starts binary")
+_SUFFIX_COLUMNS = f"{_RANGE_COLUMNS}, owner int, message binary"
 _RUNS, _RANGES, _SUFFIXES = map(_schema, (_RUN_COLUMNS, _RANGE_COLUMNS, _SUFFIX_COLUMNS))
 
 
@@ -163,13 +162,10 @@ def _ranges(gone: array) -> pa.Table:
     return pa.Table.from_arrays(columns, schema=_RANGES)
 
 
-def front_coded(suffixes: list[bytes]) -> tuple[bytes, bytes, bytes]:
-    """Of each of the sorted strings (below 256 bytes): bytes in common with the one before, its size, the rest."""
-    common, before = bytearray(), b""
-    for suffix in suffixes:
-        common.append(equal_bytes(before, suffix, 0))
-        before = suffix
-    return bytes(common), bytes(map(len, suffixes)), b"".join([s[c:] for s, c in zip(suffixes, common)])
+def front_coded(suffixes: Sequence[bytes]) -> dict[str, pa.Array]:
+    """Of each of the sorted strings: how many bytes it has in common with the one before, and the rest."""
+    common = [0, *(equal_bytes(a, b, 0) for a, b in zip(suffixes, suffixes[1:]))]
+    return {"common": pa.array(common, pa.uint8()), "rest": [s[c:] for s, c in zip(suffixes, common)]}
 
 
 def equal_bytes(a: bytes, b: bytes, known: int) -> int:
@@ -183,7 +179,7 @@ def _sort_run(owners: int):
     """Sort the suspect suffixes of a run.  Repeats inside the run are settled, the first ones go to the owners."""
 
     def sort_run(packs: pa.Table, known: pa.Table) -> pa.Table:
-        texts, gone, coded = _unpack(packs), array("q"), []
+        texts, gone, coded = _unpack(packs["pack"][0].as_py()), array("q"), []
         run, ids = packs["run"][0].as_py() << PLACE_BITS, texts["row_id"].to_numpy()
         copies = np.zeros(len(ids), dtype=bool)
         copies[known["copy"].drop_null().to_numpy()] = True
@@ -222,24 +218,22 @@ def _sort_run(owners: int):
                     firsts.append(entry)
                 else:
                     gone.extend((*entry[2:], entry[3] + len(before) - 1))
-            common, sizes, tails = front_coded([e[0] for e in firsts])
-            coded.append({"owner": owner, "common": common, "sizes": sizes, "tails": tails, **{
-                name: np.array([e[i] for e in firsts], np.int64).tobytes()
-                for i, name in enumerate(("documents", "texts", "starts"), 1)}})
+            suffixes, documents, in_texts, starts = zip(*firsts)
+            coded.append({"owner": owner, "message": _pack(pa.table({
+                **front_coded(suffixes), "document": documents, "text": in_texts, "start": pa.array(starts, pa.int32())}))})
         return pa.concat_tables([_ranges(gone), pa.Table.from_pylist(coded, schema=_SUFFIXES)],
                                 promote_options="default").select(_SUFFIXES.names)
 
     return sort_run
 
 
-def _run_entries(message: dict) -> Iterator[tuple]:
+def _run_entries(message: bytes) -> Iterator[tuple]:
     """The entries of one front-coded run: bytes in common with the one before, suffix, document, text, start."""
-    numbers = [np.frombuffer(message[name], np.int64) for name in ("documents", "texts", "starts")]
-    before, at, tails = b"", 0, message["tails"]
-    for i, (common, size) in enumerate(zip(message["common"], message["sizes"])):
-        end = at + size - common
-        before, at = before[:common] + tails[at:end], end
-        yield common, before, *(int(n[i]) for n in numbers)
+    before = b""
+    for part in _unpack(message).to_batches(max_chunksize=4096):
+        for common, rest, *numbers in zip(*(column.to_pylist() for column in part.columns)):
+            before = before[:common] + rest
+            yield common, before, *numbers
 
 
 def merged(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
@@ -313,7 +307,7 @@ def _repeated(entries: list[tuple[bytes, int, int, int]], gone: array) -> None:
 def _merge_runs(sent: pa.Table) -> pa.Table:
     """Combine the runs sent to an owner; ranges that were settled before pass through."""
     settled, gone, near = pc.is_null(sent["owner"]), array("q"), []
-    for common, *entry in merged([_run_entries(m) for m in sent.filter(pc.invert(settled)).to_pylist()]):
+    for common, *entry in merged([_run_entries(m) for m in sent["message"].drop_null().to_pylist()]):
         if common < ANCHOR and near:
             _repeated(near, gone)
             near = []
@@ -324,7 +318,7 @@ def _merge_runs(sent: pa.Table) -> pa.Table:
 
 def _cut(packs: pa.Table, ranges: pa.Table) -> pa.Table:
     """Of each text in a run: sizes before and after removing its ranges, the number of gaps, a digest of the rest."""
-    texts, gone = _unpack(packs), {}
+    texts, gone = _unpack(packs["pack"][0].as_py()), {}
     for place, *range_ in zip(*(ranges[n].to_pylist() for n in ("place", "begins", "ends"))):
         gone.setdefault(place, []).append(range_)
     out = []
