@@ -33,7 +33,7 @@ from riskloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Remembered slices in one worker; when full, remembering starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Bytes up to which slices are merged many at a time; the steps for a longer one must not grow with its square.
 LONG_SLICE = 64
 NO_RANK = 1 << 40
