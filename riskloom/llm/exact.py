@@ -86,9 +86,9 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with its columns as they were."""
     kept = duplicate_groups(documents).filter("kept").select(
-        F.col("doc_id").alias("kept_doc_id"), F.col("text_sha256").alias("kept_sha256"))
-    same = (F.col("doc_id").eqNullSafe(F.col("kept_doc_id"))
+        F.coalesce("doc_id", F.lit(-1)).alias("kept_doc_id"), F.col("text_sha256").alias("kept_sha256"))
+    same = ((F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("kept_doc_id"))
             & (F.sha2(normal_text(F.col("text")), 256) == F.col("kept_sha256")))
-    # Repeated rows of one id and text have all matched; one of them stays.
-    repeated = ["doc_id", "kept_sha256"]
-    return documents.join(kept, same).dropDuplicates(repeated).select(*documents.columns)
+    # Repeated rows of one id and text have all matched.  One of them stays, and as they are together
+    # after the join, texts move only once.
+    return documents.join(kept, same).dropDuplicates(["kept_doc_id", "kept_sha256"]).select(*documents.columns)
