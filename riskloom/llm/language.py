@@ -92,7 +92,7 @@ def fit(texts: list[str], labels: list[str], settings: Settings = Settings()) ->
     truth = np.repeat(known, np.diff(bounds))
     # Short last windows and whole ones are drawn alike, with as many from each language.
     share = 1 / np.bincount(truth, minlength=len(languages))[truth]
-    drawn = rng.choice(len(cut), min(settings.sample_windows, 4 * len(cut)), p=share / share.sum())
+    drawn = rng.choice(len(cut), min(settings.sample_windows, max(4 * len(cut), 4000)), p=share / share.sum())
     values = [*tables, layer, model.bias]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     steps = 0
