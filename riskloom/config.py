@@ -10,8 +10,6 @@ CATEGORICAL = ("type",)
 MONEY_COLUMNS = ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 LABEL = "isFraud"
 
-# Transaction types of the ledger, and the two types the zero-balance rule watches.
-TRANSACTION_TYPES = ("PAYMENT", "TRANSFER", "CASH_OUT", "CASH_IN", "DEBIT")
 DRAIN_TYPES = ("TRANSFER", "CASH_OUT")
 
 # Severity vocabulary of stored alerts.

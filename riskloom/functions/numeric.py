@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.config import FEATURES, MONEY_COLUMNS
 
 
-def round_half_up(col: Column | str, places: int) -> Column:
-    """Round half away from zero at ``places`` decimals of the shortest decimal text."""
-    return F.round(F.col(col) if isinstance(col, str) else col, places)
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, 0 when the denominator is 0 or NULL."""
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0))

@@ -32,11 +32,10 @@ def merge_note_updates(spark: SparkSession, folder: str, updates: DataFrame) ->
     return spark.read.parquet(path)
 
 
-def generate_missing_notes(spark: SparkSession, folder: str, generate, limit_to_review: bool = True) -> DataFrame:
-    """Generate notes for alerts without a usable cached note and cache the successes.
+def generate_missing_notes(spark: SparkSession, folder: str, generate) -> DataFrame:
+    """Generate a note for every id without a usable cached one, and cache the successes.
 
-    Prompts come from the review candidates (or every alert), the caller's
-    ``generate`` runs inside the tasks, its results are written once, and only
+    An id's prompt describes its newest alert, the caller's ``generate`` runs inside the tasks, its results are written once, and only
     non-blank successes are merged into a new version of the cache.  Returns the
     generation results (key, explanation, error, generated_at).
     """
@@ -44,10 +43,9 @@ def generate_missing_notes(spark: SparkSession, folder: str, generate, limit_to_
     stored = read_table(spark, folder, "alert_store")
     cache = read_table(spark, folder, "note_cache")
     rows = alert_ops.clean_alerts(stored)
-    if limit_to_review:
-        rows = alert_ops.review_candidates(rows)
     todo = notes.pending_explanations(stored, cache).select("transaction_id")
-    rows = rows.join(todo, "transaction_id", "left_semi").dropDuplicates(["transaction_id"])
+    newest = F.max_by(F.struct(*rows.columns), F.struct("created_at", "id")).alias("alert")
+    rows = rows.join(todo, "transaction_id", "left_semi").groupBy("transaction_id").agg(newest).select("alert.*")
     prompts = explain.analyst_prompts(rows)
     base = run_folder(spark, "notes")
     notes.generate_notes(prompts, generate).write.parquet(f"{base}/generated")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,8 +40,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when nothing is set, as in
-    a local session, a fresh folder is made and registered as checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``.  A local session without it gets a
+    fresh folder.  On a cluster that would scatter files over the machines, so there
+    the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +50,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="riskloom-")
     sc.setCheckpointDir(root)
     return root
@@ -61,15 +63,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 def materialize(df, name: str):
     """Write ``df`` once to a new folder under the shared root and read it back.
 

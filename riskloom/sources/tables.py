@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ROW_FILE = "_row_file"
-ROW_INDEX = "_row_index"
+from riskloom.session import materialize
+
+ROW_CONTENT = "_row_content"
+ROW_COPY = "_row_copy"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,18 +18,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, row_identity: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder``.
 
-    With ``row_identity`` two columns name each stored row: its file and its
-    position in that file.  They do not change with the cluster or the split of
-    the scan, so seeded sampling keyed on them is reproducible, and repeated
-    rows still count as distinct draws.
+    With ``row_identity`` two columns name each row: a digest of its values, and a
+    number that tells repeated rows apart.  They depend on the content alone, not on
+    files or the scan, so seeded sampling keyed on them is reproducible.  The rows
+    are stored once, as samplers read them several times.
     """
     df = spark.read.parquet(table_path(folder, name))
     if row_identity:
-        df = df.withColumns({ROW_FILE: F.col("_metadata.file_name"), ROW_INDEX: F.col("_metadata.row_index")})
+        same = Window.partitionBy(ROW_CONTENT).orderBy(ROW_CONTENT)
+        df = df.withColumn(ROW_CONTENT, F.md5(F.to_json(F.struct(*df.columns)))).withColumn(
+            ROW_COPY, F.row_number().over(same))
+        df = materialize(df, "named-rows")
     return df
 
 
-IDENTITY_COLUMNS = (ROW_FILE, ROW_INDEX)
+IDENTITY_COLUMNS = (ROW_CONTENT, ROW_COPY)
 
 
 def read_parquet_parts(spark: SparkSession, pattern: str) -> DataFrame:

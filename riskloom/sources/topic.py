@@ -72,11 +72,6 @@ def decode_events(messages: DataFrame, value: str = "value", keep_value: bool =
     return with_ok.select(*keep, "json_ok", *[v.alias(k) for k, v in fields.items()])
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """A captured topic stored as a table of messages."""
-    return spark.read.parquet(path)
-
-
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream captured topic files arriving in ``folder`` (the offline stand-in for a broker)."""
