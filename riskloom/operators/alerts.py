@@ -266,3 +266,13 @@ def risk_level_counts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(risk_level("ml_score").alias("risk_level")).agg(
         F.count(F.lit(1)).alias("alerts"), F.avg("ml_score").alias("mean_score"))
 
+
+
+def severity_drift(clean: DataFrame) -> DataFrame:
+    """Share of each severity among the alerts stored on a day, and its change since the last day with alerts."""
+    days = clean.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("total"), *[F.count_if(F.col("severity") == s).alias(f"of_{s}") for s in SEVERITIES])
+    cells = F.array(*[F.struct(F.lit(s).alias("severity"), F.col(f"of_{s}").alias("alerts")) for s in SEVERITIES])
+    rows = days.select("day", "total", F.inline(cells)).withColumn("share", F.col("alerts") / F.col("total"))
+    before = F.lag("share").over(Window.partitionBy("severity").orderBy("day"))
+    return rows.select("day", "severity", "alerts", "share", (F.col("share") - before).alias("change"))

@@ -111,3 +111,8 @@ def recheck_stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def risk_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts and mean score per service risk level."""
     return ops.risk_level_counts(_alerts(spark, folder))
+
+
+def alert_severity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each severity per day of stored alerts, which shows a change of detector or threshold."""
+    return ops.severity_drift(_clean(spark, folder, ("created_at",)))
