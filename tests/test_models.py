@@ -27,9 +27,9 @@ def test_save_load_keeps_scores(spark, sf_dir, trained):
     assert config["features"] == ["type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
                                   "newbalanceDest"]
     test = spark.read.parquet(trained.test_path)
-    a = models.score(trained.model, test).select("_row_file", "_row_index", F.col("ml_score").alias("a"))
-    b = models.score(loaded, test).select("_row_file", "_row_index", F.col("ml_score").alias("b"))
-    joined = a.join(b, ["_row_file", "_row_index"])
+    a = models.score(trained.model, test).select("_row_content", "_row_copy", F.col("ml_score").alias("a"))
+    b = models.score(loaded, test).select("_row_content", "_row_copy", F.col("ml_score").alias("b"))
+    joined = a.join(b, ["_row_content", "_row_copy"])
     assert joined.count() == test.count()
     assert joined.filter(F.col("a") != F.col("b")).count() == 0
     assert joined.filter((F.col("a") < 0) | (F.col("a") > 1)).count() == 0
