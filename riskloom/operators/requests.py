@@ -1,101 +1,112 @@
 """Batch serving of scoring and explanation requests.
 
-Each body is parsed once, and each of its items once, behind a generator so
-that later filters do not copy the parsing into their conditions.  A batch
-body's items are checked as an array, so "any item failed" needs no shuffle,
-and items are exploded only at the end.
+Each body is parsed once, behind a generator so that later filters do not copy
+the parsing into their conditions.  A batch body's items are checked as an
+array, so "any item failed" needs no shuffle, and items are exploded at the end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.config import FEATURES, MONEY_COLUMNS, SERVICE_THRESHOLD
+from riskloom.functions.json import is_missing, json_object, json_string, number_or_text
 from riskloom.functions.rules import risk_level, stand_in_score
+from riskloom.functions.times import floor_minutes
+from riskloom.operators.detection import Scorer, stand_in_scorer
 
-_MAP = T.MapType(T.StringType(), T.StringType())
-_BATCH = T.StructType([T.StructField("transactions", T.ArrayType(T.StringType()))])
+ITEM_FIELDS = ("transaction_id",) + FEATURES
 
 
-def _get(m: Column, key: str) -> Column:
-    return F.try_element_at(m, F.lit(key))
+def _checked_item(field) -> Column:
+    """One item's typed fields and ``reason``: NULL, or 'missing_<field>' or 'invalid_<field>' for the first fault.
+
+    ``field(name)`` gives the item's JSON value of that name.
+    """
+    values = {"transaction_id": F.when(~is_missing(field("transaction_id")),
+                                       F.try_variant_get(field("transaction_id"), "$", "string")),
+              "type": json_string(field("type"))}
+    values |= {c: number_or_text(field(c)) for c in MONEY_COLUMNS}
+    faults = [F.when(is_missing(field(c)), f"missing_{c}").when(values[c].isNull(), f"invalid_{c}") for c in FEATURES]
+    return F.struct(*[values[c].alias(c) for c in ITEM_FIELDS], F.coalesce(*faults).alias("reason"))
 
 
-def item_reason(raw: Column, m: Column) -> Column:
-    """NULL for a valid item, else 'missing_<field>' or 'invalid_<field>' for the first failing field.
+def request_items(requests: DataFrame, body: str = "body", endpoint: str = "endpoint") -> DataFrame:
+    """Each request with ``items``, its checked items as an array; NULL for a body that cannot be read.
 
-    ``raw`` is the item's JSON text and ``m`` its parsed key/value map.
+    A batch body has the items of its 'transactions' array; any other body is one item.
     """
-    expr = F.when(_get(m, "type").isNull(), "missing_type").when(~raw.rlike(r'"type"\s*:\s*"'), "invalid_type")
-    for c in MONEY_COLUMNS:
-        v = _get(m, c)
-        expr = expr.when(v.isNull(), f"missing_{c}").when(v.try_cast("double").isNull(), f"invalid_{c}")
-    return expr
+    parsed = requests.select("*", F.inline(F.array(F.struct(
+        json_object(F.col(body), ITEM_FIELDS + ("transactions",)).alias("_body")))))
+    batch = F.try_variant_get(F.col("_body")["transactions"], "$", "array<variant>")
+    many = F.transform(batch, lambda x: _checked_item(lambda name: F.try_variant_get(x, f"$.{name}", "variant")))
+    single = F.when(F.col("_body").isNotNull(), F.array(_checked_item(lambda name: F.col("_body")[name])))
+    items = F.when(F.col(endpoint) == "/predict/batch", many).otherwise(single)
+    return parsed.select(*requests.columns, F.inline(F.array(F.struct(items.alias("items")))))
 
 
-def item_fields(m: Column) -> dict:
-    out = {"transaction_id": _get(m, "transaction_id"), "type": _get(m, "type")}
-    for c in MONEY_COLUMNS:
-        out[c] = _get(m, c).try_cast("double")
-    return out
+def _any_fault() -> Column:
+    return F.exists(F.col("items"), lambda x: x["reason"].isNotNull())
 
 
-def item_score(m: Column) -> Column:
-    f = item_fields(m)
-    return stand_in_score(f["type"], f["amount"], f["oldbalanceOrg"], f["newbalanceOrig"], f["oldbalanceDest"])
+def item_rows(requests: DataFrame, key: str = "request_id") -> DataFrame:
+    """One row per item with ``reject_reason``, or one 'bad_json' row per unreadable body.
 
+    A batch with a faulty item is not scored: its other items are 'batch_rejected'.
+    """
+    checked = request_items(requests).withColumn("_fault", F.when(_any_fault(), F.lit("batch_rejected")))
+    rows = checked.select(key, "_fault", F.col("items").isNull().alias("_bad"), F.posexplode_outer("items"))
+    reason = F.when(F.col("_bad"), "bad_json").otherwise(F.coalesce("col.reason", "_fault"))
+    empty_batch = ~F.col("_bad") & F.col("pos").isNull()
+    return rows.filter(~empty_batch).select(
+        key, F.coalesce("pos", F.lit(0)).cast("int").alias("item"), reason.alias("reject_reason"),
+        *[F.col("col")[c].alias(c) for c in ITEM_FIELDS])
 
-def request_items(requests: DataFrame, body: str = "body", endpoint: str = "endpoint") -> DataFrame:
-    """One row per request with ``body_ok``, raw ``items``, parsed ``maps`` and aligned ``reasons``."""
-    raw = F.col(body)
-    parsed = requests.select("*", F.inline(F.array(F.struct(
-        F.from_json(raw, _MAP).alias("_obj"), F.from_json(raw, _BATCH)["transactions"].alias("_batch")))))
-    is_batch = F.col(endpoint) == "/predict/batch"
-    body_ok = F.col("_obj").isNotNull() & (~is_batch | F.col("_batch").isNotNull())
-    items = F.when(is_batch, F.col("_batch")).otherwise(F.array(raw))
-    with_items = parsed.select(*requests.columns, body_ok.alias("body_ok"), items.alias("items"))
-    with_maps = with_items.select("*", F.inline(F.array(F.struct(
-        F.transform(F.col("items"), lambda x: F.from_json(x, _MAP)).alias("maps")))))
-    reasons = F.transform(F.col("items"), lambda x, i: item_reason(x, F.get(F.col("maps"), i)))
-    return with_maps.withColumn("reasons", reasons)
-
-
-def score_items(requests: DataFrame, threshold: float = SERVICE_THRESHOLD, key: str = "request_id") -> DataFrame:
-    """Validated and scored items: one row per item, or one 'bad_json' row per unreadable body."""
-    checked = request_items(requests)
-    failed = F.exists(F.col("reasons"), lambda r: r.isNotNull())
-    per_item = F.transform(F.col("maps"), lambda m, i: F.struct(
-        m.alias("m"), F.coalesce(F.get(F.col("reasons"), i), F.when(failed, F.lit("batch_rejected"))).alias("r")))
-    unreadable = F.array(F.struct(F.lit(None).cast(_MAP).alias("m"), F.lit("bad_json").alias("r")))
-    entries = F.when(F.col("body_ok"), per_item).otherwise(unreadable)
-    items = checked.select(key, F.posexplode(entries))
-    m, reason = F.col("col.m"), F.col("col.r")
-    scored = items.select(key, F.col("pos").cast("int").alias("item"),
-                          _get(m, "transaction_id").alias("transaction_id"), reason.alias("reject_reason"),
-                          F.when(reason.isNull(), item_score(m)).alias("_s"))
-    return scored.select(
-        key, "item", "transaction_id", "reject_reason",
-        F.round("_s", 4).alias("fraud_probability"), (F.col("_s") >= threshold).alias("is_fraud"),
-        F.when(F.col("_s").isNotNull(), F.lit(threshold)).alias("threshold_used"),
-        F.when(F.col("_s").isNotNull(), risk_level("_s")).alias("risk_level"))
+
+def score_items(requests: DataFrame, threshold: float = SERVICE_THRESHOLD, key: str = "request_id",
+                scorer: Scorer = stand_in_scorer, details: dict | None = None) -> DataFrame:
+    """Validated and scored items, by any ``scorer``.
+
+    ``details`` maps further result names to expressions over an item's features;
+    like the score, they are NULL for rejected items.
+    """
+    ok = F.col("reject_reason").isNull()
+    # Scorers need complete features, so rejected items are scored as zeros and then blanked.
+    filled = item_rows(requests, key).withColumns(
+        {"type": F.when(ok, F.col("type")).otherwise(""),
+         **{c: F.when(ok, F.col(c)).otherwise(0.0) for c in MONEY_COLUMNS}})
+    score = F.col("ml_score")
+    results = {"fraud_probability": F.round(score, 4), "is_fraud": score >= threshold,
+               "threshold_used": F.lit(threshold), "risk_level": risk_level(score), **(details or {})}
+    return scorer(filled).select(key, "item", "transaction_id", "reject_reason",
+                                 *[F.when(ok, v).alias(k) for k, v in results.items()])
 
 
 def batch_summary(requests: DataFrame, threshold: float = SERVICE_THRESHOLD, key: str = "request_id") -> DataFrame:
     """Per fully scored, non-empty batch: items scored and items flagged; computed per row, no shuffle."""
     checked = request_items(requests.filter(F.col("endpoint") == "/predict/batch"))
-    ok = F.col("body_ok") & (F.size("items") > 0) & ~F.exists(F.col("reasons"), lambda r: r.isNotNull())
-    return checked.filter(ok).select(
+
+    def flagged(x: Column) -> Column:
+        return stand_in_score(*[x[c] for c in FEATURES[:5]]) >= threshold
+
+    return checked.filter((F.size("items") > 0) & ~_any_fault()).select(
         key, F.size("items").cast("int").alias("total_scored"),
-        F.size(F.filter(F.col("maps"), lambda m: item_score(m) >= threshold)).cast("int").alias("total_flagged"))
+        F.size(F.filter("items", flagged)).cast("int").alias("total_flagged"))
 
 
 def explain_items(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Each /explain body as one item: reason (or NULL) and the six parsed features."""
-    checked = request_items(requests.filter(F.col("endpoint") == "/explain"))
-    m = F.get(F.col("maps"), 0)
-    fields = item_fields(m)
-    reason = F.when(~F.col("body_ok"), "bad_json").otherwise(F.get(F.col("reasons"), 0))
-    return checked.select(key, reason.alias("reject_reason"),
-                          *[F.when(F.col("body_ok"), fields[c]).alias(c) for c in ("transaction_id",) + FEATURES])
+    return item_rows(requests.filter(F.col("endpoint") == "/explain"), key).drop("item")
+
+
+def request_load(requests: DataFrame) -> DataFrame:
+    """Per endpoint and UTC hour: request bodies, their items, and the share with a fault."""
+    checked = request_items(requests).select(
+        "endpoint", floor_minutes("received_at", 60).alias("hour"),
+        F.coalesce(F.array_size("items"), F.lit(0)).alias("_items"),
+        F.coalesce(_any_fault(), F.lit(True)).alias("_rejected"))
+    return checked.groupBy("endpoint", "hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("_items").alias("items"),
+        F.count_if("_rejected").alias("rejected"),
+        (F.count_if("_rejected") / F.count(F.lit(1))).alias("rejected_share"))

@@ -86,6 +86,11 @@ def request_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     return requests.batch_summary(_requests(spark, folder))
 
 
+def request_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and rejects of the scoring service per endpoint and hour; no response times are recorded."""
+    return requests.request_load(_requests(spark, folder))
+
+
 def explain_request_items(spark: SparkSession, folder: str) -> DataFrame:
     """Validated /explain requests with probability, decision, risk level and Shapley sentences."""
     items = requests.explain_items(_requests(spark, folder))

@@ -7,11 +7,12 @@ caller can quarantine them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.config import MONEY_COLUMNS
+from riskloom.functions.json import json_number, json_object, json_string
 
 STRING_FIELDS = ("transaction_id", "timestamp", "type")
 EVENT_FIELDS = STRING_FIELDS + MONEY_COLUMNS + ("is_fraud_true",)
@@ -24,19 +25,6 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-_TYPED = T.StructType(
-    [T.StructField(c, T.StringType()) for c in STRING_FIELDS]
-    + [T.StructField(c, T.DoubleType()) for c in MONEY_COLUMNS]
-    + [T.StructField("is_fraud_true", T.DoubleType())]
-)
-_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in EVENT_FIELDS]
-                     + [T.StructField("_corrupt", T.StringType())])
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
-
-
-def _is_json_string(value: Column, key: str) -> Column:
-    return value.rlike('"' + key + r'"\s*:\s*"')
-
 
 def decode_events(messages: DataFrame, value: str = "value", keep_value: bool = False) -> DataFrame:
     """Decode each message into the nine event fields plus ``json_ok``.
@@ -47,29 +35,16 @@ def decode_events(messages: DataFrame, value: str = "value", keep_value: bool =
     label is truncated to an integer.  Other columns of ``messages`` pass through,
     and the raw value too with ``keep_value``.
     """
-    raw = F.col(value).cast("string")
     keep = [c for c in messages.columns if c != value or keep_value]
-    # Parse once into two struct columns.  The parse sits in a generator (a
-    # one-element inline) so that later filters, such as "scorable" or "is an
-    # alert", are not pushed beneath it with the parse copied into each
-    # condition; every message is parsed exactly twice.
-    parsed = messages.select(
-        *keep, raw.alias("_raw"),
-        F.inline(F.array(F.struct(F.from_json(raw, _TEXT, _JSON_OPTIONS).alias("_shape"),
-                                  F.from_json(raw, _TYPED, _JSON_OPTIONS).alias("_typed")))))
-    ok = F.coalesce(F.col("_shape").isNotNull() & F.col("_shape._corrupt").isNull(), F.lit(False))
-    with_ok = parsed.select(*keep, "_raw", "_typed", ok.alias("json_ok"))
-    typed, raw = F.col("_typed"), F.col("_raw")
-    fields = {}
-    for c in STRING_FIELDS:
-        fields[c] = F.when(F.col("json_ok") & _is_json_string(raw, c), typed[c])
-    for c in MONEY_COLUMNS:
-        # The JSON reader also turns the quoted text "NaN" into NaN; only the bare
-        # token counts as a number, so a NaN whose value was quoted becomes NULL.
-        quoted_nan = F.isnan(typed[c]) & _is_json_string(raw, c)
-        fields[c] = F.when(F.col("json_ok") & ~F.coalesce(quoted_nan, F.lit(False)), typed[c])
-    fields["is_fraud_true"] = F.when(F.col("json_ok"), typed["is_fraud_true"].try_cast("int"))
-    return with_ok.select(*keep, "json_ok", *[v.alias(k) for k, v in fields.items()])
+    # The parse sits in a generator (a one-element inline), so that later filters,
+    # such as "scorable" or "is an alert", are not pushed beneath it with the parse
+    # copied into each condition; every message is parsed once.
+    event = json_object(F.col(value).cast("string"), EVENT_FIELDS)
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(event.alias("_event")))))
+    fields = {c: json_string(F.col("_event")[c]) for c in STRING_FIELDS}
+    fields |= {c: json_number(F.col("_event")[c]) for c in MONEY_COLUMNS}
+    fields["is_fraud_true"] = json_number(F.col("_event")["is_fraud_true"]).try_cast("int")
+    return parsed.select(*keep, F.col("_event").isNotNull().alias("json_ok"), *[v.alias(k) for k, v in fields.items()])
 
 
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",

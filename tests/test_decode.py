@@ -29,6 +29,9 @@ EDGE_VALUES = [
     '{"timestamp": "2026-02-30T10:00:00"}', '{"timestamp": "not-a-time"}', '{"timestamp": "1772382284."}',
     '{"type": "DEBIT", "amount": "NaN", "oldbalanceOrg": NaN, "newbalanceOrig": 1, "oldbalanceDest": 1, '
     '"newbalanceDest": 1}',
+    '{"type": "DEBIT"} trailing', '{"type": "DEBIT"}]', '{"type": "DEBIT"},{"type": "DEBIT"}', "{'type': 'DEBIT'}",
+    '{"type": 7, "amount": "Infinity", "extra": {"type": "DEBIT", "amount": 1}}', "null", '{"type": "A", "type": "B"}',
+    '{"timestamp": "1772382284350866"}',
 ]
 
 
@@ -68,6 +71,8 @@ def expected_time(text):
     x = text.strip()
     if re.fullmatch(r"[0-9]+(\.[0-9]*)?", x):
         micros = int((Decimal(x) * 1000000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        if micros >= 2 ** 63:  # no instant is that late
+            return None, None
         return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros), "epoch"
     if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?", x):
         try:

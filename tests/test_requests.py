@@ -1,5 +1,6 @@
 """Batch serving of scoring requests against a plain-Python reading of each body."""
 
+import datetime as dt
 import json
 import math
 import os
@@ -7,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.requests import batch_summary, score_items
+from riskloom.operators.requests import batch_summary, request_load, score_items
 
 FIELDS = ("type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 
@@ -22,7 +23,7 @@ def number(v):
     if isinstance(v, bool) or v is None or isinstance(v, (dict, list)):
         return None
     try:
-        return float(v)
+        return float(v) if math.isfinite(float(v)) else None
     except ValueError:
         return None
 
@@ -85,6 +86,9 @@ EDGE = [
     (10, "/predict/batch", '{"transactions": [{"type": "PAYMENT", "amount": 3, "oldbalanceOrg": 0, '
                            '"newbalanceOrig": 0, "oldbalanceDest": 0, "newbalanceDest": 0}, {"type": null}]}'),
     (11, "/predict", '{"type": "TRANSFER", "amount": 1'),
+    (12, "/predict", '{"type": 5, "extra": {"type": "DEBIT"}}'), (13, "/predict", '{"type": "DEBIT"} trailing'),
+    (14, "/predict", '{"type": "DEBIT", "amount": "12.5d"}'), (15, "/predict", '{"type": "DEBIT", "amount": "NaN"}'),
+    (16, "/predict/batch", '{"transactions": [5, "{}"]}'),
 ]
 
 
@@ -121,3 +125,15 @@ def test_batch_summary(spark, source):
         if items and all(i[3] is None for i in items) and items[0][1] == 0 and items[0][4] is not None:
             want[rid] = (len(items), sum(1 for i in items if i[5]))
     assert got == want
+
+
+def test_request_load(spark):
+    now = dt.datetime(2026, 3, 1, 10, 59)
+    rows = [(i, endpoint, body, now) for i, endpoint, body in EDGE]
+    load = request_load(spark.createDataFrame(rows, "request_id long, endpoint string, body string, "
+                                                    "received_at timestamp"))
+    got = {r["endpoint"]: tuple(r)[1:] for r in load.collect()}
+    hour = dt.datetime(2026, 3, 1, 10)
+    # An empty batch is no reject; unreadable bodies have no items.
+    assert got["/predict/batch"] == (hour, 6, 5, 4, 4 / 6)
+    assert got["/predict"] == (hour, 10, 6, 9, 0.9)
