@@ -276,3 +276,22 @@ def severity_drift(clean: DataFrame) -> DataFrame:
     rows = days.select("day", "total", F.inline(cells)).withColumn("share", F.col("alerts") / F.col("total"))
     before = F.lag("share").over(Window.partitionBy("severity").orderBy("day"))
     return rows.select("day", "severity", "alerts", "share", (F.col("share") - before).alias("change"))
+
+
+def daily_report(alerts: DataFrame) -> DataFrame:
+    """Per UTC day of event time: alerts, those that came from the topic, and their figures.
+
+    An alert stored more than once counts once.  Its first row by id stays, and rows
+    with a log position, which a stream added, come last.
+    """
+    columns = ("ml_score", "amount", "severity", "rule_flag", "is_fraud_true")
+    timed = alerts.withColumn("ts", epoch_seconds_to_ts("timestamp"))
+    first = timed.groupBy("transaction_id", "ts").agg(
+        F.min(F.struct("kafka_offset", "kafka_partition", "id", *columns)).alias("_first"))
+    kept = normalize_severity(first.select("ts", "_first.*"))
+    return kept.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count("kafka_offset").alias("from_topic"),
+        F.avg("ml_score").alias("mean_score"), F.sum("amount").alias("alert_amount"),
+        F.count_if(F.col("severity") == "critical").alias("critical"),
+        F.count_if(F.col("rule_flag") == 1).alias("rule_hits"),
+        F.count_if(F.col("is_fraud_true") == 1).alias("confirmed_fraud"))

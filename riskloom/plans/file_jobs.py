@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_folder, use_utc
+from riskloom.config import ALERT_COLUMNS
+from riskloom.session import lasting_folder, read_stored, use_utc
 from riskloom.sources import alert_files
 from riskloom.sources.tables import read_table
 
@@ -34,14 +37,15 @@ def read_last_alert_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_alerts_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts from the CSV folders that the alert table lacks, appended once.
+    """Move alerts from the CSV folders into the alert table, each once, and return all that were moved.
 
-    The appended rows are written to a new folder of the alert table and read
-    back, so the result shows exactly what was stored.
+    They are kept in a lasting folder beside the stored alerts, so a second run appends none.
     """
     store = read_table(spark, folder, "alert_store")
-    rows = alert_files.backfill_rows(alert_files.read_alert_files(_listing(spark, folder)), store)
-    target = run_folder(spark, "alert-backfill") + "/appended"
-    if alert_files.append_alerts(rows, target) == 0:
-        return spark.createDataFrame([], rows.schema)
-    return spark.read.parquet(target)
+    target = lasting_folder(spark, folder, "backfilled-alerts")
+    schema = store.select("id", "created_at", *ALERT_COLUMNS).schema
+    rows = alert_files.backfill_rows(alert_files.read_alert_files(_listing(spark, folder)), store,
+                                     read_stored(spark, target, schema))
+    appended = alert_files.append_alerts(rows, target)
+    logging.getLogger(__name__).info("appended %d alerts to %s", appended, target)
+    return read_stored(spark, target, schema)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -72,3 +74,19 @@ def materialize(df, name: str):
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def lasting_folder(spark: SparkSession, tables: str, name: str) -> str:
+    """The folder under the shared root where jobs over the folder ``tables`` keep ``name`` from run to run."""
+    owner = hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark).rstrip('/')}/lasting-{owner}/{name}"
+
+
+def read_stored(spark: SparkSession, path: str, schema):
+    """The Parquet table at ``path``, or no rows if nothing has been stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

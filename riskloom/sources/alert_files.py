@@ -105,12 +105,13 @@ def read_last_files(listing: DataFrame, folder: str, n: int = 80, by: str = "nam
     return parse_alert_csv(picked)
 
 
-def backfill_rows(file_rows: DataFrame, store: DataFrame) -> DataFrame:
+def backfill_rows(file_rows: DataFrame, store: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Alerts from files that the store lacks, one per (transaction_id, timestamp).
 
     The first copy by (path, line_no) wins.  ``id`` continues after the store's
-    largest id and ``created_at`` is the run time.  Appending the result and
-    running again yields nothing.
+    largest id and ``created_at`` is the run time.  ``earlier`` holds the rows of
+    earlier backfills.  With them, running again yields nothing, also for alerts
+    without a time, which match no other alert of the store.
     """
     typed = file_rows.withColumn("timestamp", F.col("timestamp").try_cast("double"))
     rest = [c for c in ALERT_COLUMNS if c not in ("transaction_id", "timestamp")]
@@ -119,7 +120,12 @@ def backfill_rows(file_rows: DataFrame, store: DataFrame) -> DataFrame:
     first = first.select("transaction_id", "timestamp", *[F.col(f"_f.{c}").alias(c) for c in rest])
     known = store.select("transaction_id", "timestamp").filter(F.col("timestamp").isNotNull())
     new = first.join(known, ["transaction_id", "timestamp"], "left_anti")
-    top = store.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    ids = store.select("id")
+    if earlier is not None:
+        same = [new[c].eqNullSafe(earlier[c]) for c in ("transaction_id", "timestamp")]
+        new = new.join(earlier, same[0] & same[1], "left_anti")
+        ids = ids.unionAll(earlier.select("id"))
+    top = ids.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = number_rows(new, [F.col("transaction_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()],
                            "id", start=int(top) + 1)
     return numbered.select("id", F.current_timestamp().alias("created_at"), *ALERT_COLUMNS)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from riskloom.plans import file_jobs
 from riskloom.session import run_folder
 from riskloom.sources import alert_files
 
@@ -71,3 +72,17 @@ def test_last_files_by_name_or_time(spark):
     by_name = {r["transaction_id"] for r in alert_files.read_last_files(listing, "/f", 2).collect()}
     by_time = {r["transaction_id"] for r in alert_files.read_last_files(listing, "/f", 2, by="modified").collect()}
     assert by_name == {"b", "c"} and by_time == {"a", "c"}
+
+
+def test_backfill_job_keeps_each_alert_once(spark, sf_dir):
+    first = sorted(r["id"] for r in file_jobs.backfill_alerts_from_files(spark, sf_dir).collect())
+    again = sorted(r["id"] for r in file_jobs.backfill_alerts_from_files(spark, sf_dir).collect())
+    assert first and first == again
+
+
+def test_alert_without_time_is_backfilled_once(spark):
+    files = alert_files.read_alert_files(listing(spark))
+    store = spark.createDataFrame([], "id long, transaction_id string, timestamp double")
+    first = alert_files.backfill_rows(files, store)
+    assert first.count() == 4
+    assert alert_files.backfill_rows(files, store, first).count() == 0

@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.config import ALERT_COLUMNS
+from riskloom.plans import stream_jobs
 from riskloom.session import run_folder
 from riskloom.sources import alert_files
 from riskloom.sources.tables import read_table
 from riskloom.sources.topic import TOPIC_SCHEMA, read_topic_stream
-from riskloom.streaming import dedupe, detector, monitor
+from riskloom.streaming import dedupe, detector, monitor, updates
 from tests.compare import diff, spark_rows
 
 
@@ -66,11 +67,9 @@ def test_csv_sink_reads_back_once(spark, sf_dir, topic_parts):
 def test_dedupe_stream_matches_batch_without_late_rows(spark, sf_dir):
     events = detector.checked_events(read_table(spark, sf_dir, "txn_stream"))
     events = events.filter(F.col("reject_reason").isNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("transaction_id", "timestamp").orderBy("kafka_partition", "kafka_offset")
+    w = Window.partitionBy("transaction_id", "timestamp").orderBy("kafka_offset", "kafka_partition")
     want = events.withColumn("r", F.row_number().over(w)).filter("r = 1").select(
         "kafka_partition", "kafka_offset", "transaction_id", "timestamp", "ts")
-    from riskloom.plans import stream_jobs
-
     got = stream_jobs.dedupe_event_stream(spark, sf_dir)
     assert diff(spark_rows(got), spark_rows(want)) == ""
 
@@ -90,10 +89,9 @@ def test_dedupe_state_drops_late_copies(spark):
     stream = spark.readStream.schema("kafka_partition int, kafka_offset long, transaction_id string, "
                                      "timestamp string, ts timestamp").option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(src)
-    q = (dedupe.dedupe_events(stream).writeStream.format("parquet").option("path", f"{base}/out")
-         .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
-    detector.wait(q)
-    got = sorted(r["kafka_offset"] for r in spark.read.parquet(f"{base}/out").collect())
+    first = dedupe.first_copies(stream)
+    updates.start_updates(first, f"{base}/out", f"{base}/ck", None).awaitTermination()
+    got = sorted(r["kafka_offset"] for r in updates.newest_rows(spark, f"{base}/out", first, dedupe.EVENT_KEY).collect())
     assert got[:2] == [0, 2]
     assert 1 not in got and 4 not in got and 5 in got
 
@@ -101,8 +99,9 @@ def test_dedupe_state_drops_late_copies(spark):
 def test_monitor_equals_batch_timeline(spark, sf_dir, topic_parts):
     base = run_folder(spark, "test-monitor")
     alerts = detector.detect(read_topic_stream(spark, topic_parts, "*.parquet", max_files_per_trigger=1))
-    detector.wait(monitor.start_monitor(alerts, f"{base}/m", f"{base}/ck", processing_time=None))
-    got = spark_rows(monitor.current_view(spark, f"{base}/m"))
+    minutes = monitor.minute_counts(alerts)
+    updates.start_updates(minutes, f"{base}/m", f"{base}/ck", None).awaitTermination()
+    got = spark_rows(updates.newest_rows(spark, f"{base}/m", minutes, ["minute"]))
     batch = detector.detect(read_table(spark, sf_dir, "txn_stream")).filter(F.col("ts").isNotNull())
     want = batch.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
         F.count("transaction_id"), F.coalesce(F.sum("is_fraud_true"), F.lit(0)).cast("long"),
@@ -122,3 +121,25 @@ def test_monitor_equals_batch_timeline(spark, sf_dir, topic_parts):
 
 def test_stream_source_schema():
     assert [f.name for f in TOPIC_SCHEMA.fields] == ["kafka_offset", "kafka_partition", "kafka_timestamp", "value"]
+
+
+def test_daily_report_adds_topic_alerts_once(spark, sf_dir):
+    stored = read_table(spark, sf_dir, "alert_store").select("transaction_id", F.round(
+        F.col("timestamp") * 1e6).cast("long").alias("t")).distinct()
+    topic = detector.detect(read_table(spark, sf_dir, "txn_stream")).select(
+        "transaction_id", F.unix_micros("ts").alias("t")).distinct()
+    runs = [{r["day"]: r for r in stream_jobs.daily_alert_report(spark, sf_dir).collect()} for _ in range(2)]
+    assert {d: (r["alerts"], r["from_topic"]) for d, r in runs[0].items()} == {
+        d: (r["alerts"], r["from_topic"]) for d, r in runs[1].items()}
+    assert sum(r["alerts"] for r in runs[0].values()) == stored.union(topic).distinct().count()
+    assert sum(r["from_topic"] for r in runs[0].values()) == topic.exceptAll(topic.intersect(stored)).count()
+
+
+def test_rolling_performance_counts_missed_fraud(spark):
+    # Made-up graded events: one hit, one miss and one unlabelled event.
+    rows = [("2026-03-01 10:20:00", 1, 1), ("2026-03-01 10:20:00", 0, 1), ("2026-03-01 10:20:00", 0, None)]
+    graded = spark.createDataFrame(rows, "ts string, is_fraud_ml int, is_fraud_true int").withColumn(
+        "ts", F.to_timestamp("ts"))
+    out = sorted(monitor.rolling_performance(graded).collect())
+    assert [r["window_start"].strftime("%H:%M") for r in out] == ["09:30", "09:45", "10:00", "10:15"]
+    assert all((r["total_predictions"], r["precision"], r["recall"]) == (2, 1.0, 0.5) for r in out)
