@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import f1, ratio_or_zero
-from riskloom.operators.ordering import range_cuts, running_totals
+from riskloom.operators.ordering import number_rows, range_cuts, running_totals
 from riskloom.session import materialize
 
 
@@ -64,6 +64,20 @@ def roc_curve(cum: Cumulative) -> DataFrame:
     return origin.unionByName(points)
 
 
+def thin_roc_curve(cum: Cumulative) -> DataFrame:
+    """The ROC curve without points that lie midway between their neighbours, numbered anew.
+
+    A point's step from the one before is its own positives and negatives, so one
+    join with the next point tells whether both steps are equal.
+    """
+    after = cum.table.select((F.col("point") - 1).alias("point"), F.col("pos").alias("_pos"), F.col("neg").alias("_neg"))
+    straight = (F.col("point") > 1) & (F.col("pos") == F.col("_pos")) & (F.col("neg") == F.col("_neg"))
+    kept = cum.table.join(after, "point", "left").filter(~F.coalesce(straight, F.lit(False)))
+    kept = number_rows(kept.select("point", "threshold", "pos", "neg", "at_score", "tp", "fp")
+                       .withColumnRenamed("point", "_full"), [F.col("_full")], "point", start=1)
+    return roc_curve(Cumulative(kept.withColumn("point", F.col("point").cast("int")), cum.positives, cum.negatives))
+
+
 def roc_auc(cum: Cumulative) -> DataFrame:
     """Trapezoid area under the ROC curve: ties count half."""
     p, n = cum.positives, cum.negatives

@@ -17,24 +17,17 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FEATURES, MONEY_COLUMNS, SERVICE_THRESHOLD
 from riskloom.functions.numeric import complete_features
-from riskloom.functions.rules import risk_level, stand_in_score
+from riskloom.functions.rules import risk_level
+from riskloom.operators.detection import Scorer, stand_in_scorer
 
 N_FEATURES = len(FEATURES)
 _WEIGHTS = [math.factorial(k) * math.factorial(N_FEATURES - 1 - k) / math.factorial(N_FEATURES)
             for k in range(N_FEATURES)]
 
 
-def stand_in_expression(row) -> Column:
-    """The stand-in score of a struct-like accessor ``row[name]``."""
-    return stand_in_score(row["type"], row["amount"], row["oldbalanceOrg"], row["newbalanceOrig"],
-                          row["oldbalanceDest"])
-
-
-def background_literal(background: DataFrame, limit: int = 1000) -> Column:
-    """The (bounded) background rows as a literal array of feature structs."""
-    rows = background.select(*FEATURES).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"background larger than {limit} rows")
+def background_literal(background: DataFrame, n: int) -> Column:
+    """The first ``n`` background rows as a literal array of feature structs."""
+    rows = background.select(*FEATURES).limit(n).collect()
     if not rows:
         raise ValueError("empty background")
     return F.array(*[F.struct(F.lit(r["type"]).cast("string").alias("type"),
@@ -54,7 +47,7 @@ def _coefficients(i: int) -> list[float]:
     return out
 
 
-def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression, key: str = "id",
+def shapley_wide(rows: DataFrame, background: Column, scorer: Scorer = stand_in_scorer, key: str = "id",
                  places: int = 12) -> DataFrame:
     """Per ``key``: ``phi`` (six values in feature order), ``base_value`` and ``prediction``.
 
@@ -76,16 +69,17 @@ def shapley_wide(rows: DataFrame, background: Column, score=stand_in_expression,
     expanded = expanded.select(key, "_m", *FEATURES, F.explode(background).alias("_b"), n_bg.alias("_nb"))
     mixed = {name: F.when(_bit(F.col("_m"), j), F.col(name)).otherwise(F.col("_b")[name])
              for j, name in enumerate(FEATURES)}
-    scored = expanded.select(key, "_m", "_nb", score(mixed).alias("_f"))
+    mixed_rows = expanded.select(key, "_m", "_nb", *[v.alias(k) for k, v in mixed.items()])
+    scored = scorer(mixed_rows).withColumnRenamed("ml_score", "_f")
     aggs = [F.sum(F.get(F.array(*[F.lit(c) for c in _coefficients(i)]), F.col("_m")) * F.col("_f")).alias(f"_p{i}")
             for i in range(N_FEATURES)]
     aggs += [F.sum(F.when(F.col("_m") == 0, F.col("_f"))).alias("_base"),
-             F.sum(F.when(F.col("_m") == full, F.col("_f"))).alias("_pred"), F.first("_nb").alias("_nb")]
+             F.max(F.when(F.col("_m") == full, F.col("_f"))).alias("prediction"), F.first("_nb").alias("_nb")]
     wide = scored.groupBy(key).agg(*aggs)
     return wide.select(
         key, F.array(*[F.round(F.col(f"_p{i}") / F.col("_nb"), places) + F.lit(0.0)
                        for i in range(N_FEATURES)]).alias("phi"),
-        (F.col("_base") / F.col("_nb")).alias("base_value"), (F.col("_pred") / F.col("_nb")).alias("prediction"))
+        (F.col("_base") / F.col("_nb")).alias("base_value"), "prediction")
 
 
 def shapley_long(wide: DataFrame, key: str = "id") -> DataFrame:
@@ -134,8 +128,7 @@ def smallest_ids(rows: DataFrame, n: int = 100, key: str = "id") -> DataFrame:
     return complete(rows).orderBy(key).limit(n)
 
 
-def weighted_contributions(rows: DataFrame, encoded_names, importances, numerical, means, stds,
-                           k: int = 6, key: str = "id") -> DataFrame:
+def top_features(encoded_names, importances, numerical, means, stds, k: int = 6) -> Column:
     """Top ``k`` of importance x |encoded value| per row, rounded to 4 places; never negative.
 
     Encoding follows a saved model: 'type_C' is 1 when type equals C exactly,
@@ -153,8 +146,14 @@ def weighted_contributions(rows: DataFrame, encoded_names, importances, numerica
         items.append(F.struct(contribution.alias("value"), F.lit(pos).alias("pos"), F.lit(name).alias("feature")))
     ordered = F.array_sort(F.array(*items), lambda x, y: F.when(x["value"] > y["value"], -1)
                            .when(x["value"] < y["value"], 1).otherwise(x["pos"] - y["pos"]))
-    top = F.transform(F.slice(ordered, 1, k), lambda x: F.struct(x["feature"].alias("feature"),
+    return F.transform(F.slice(ordered, 1, k), lambda x: F.struct(x["feature"].alias("feature"),
                                                                   x["value"].alias("value")))
+
+
+def weighted_contributions(rows: DataFrame, encoded_names, importances, numerical, means, stds,
+                           k: int = 6, key: str = "id") -> DataFrame:
+    """The :func:`top_features` of every complete row."""
+    top = top_features(encoded_names, importances, numerical, means, stds, k)
     return complete(rows).select(key, "transaction_id", top.alias("top_features"))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FEATURES
 from riskloom.operators import alerts as alert_ops
-from riskloom.operators import explain, requests
-from riskloom.operators import sampling
+from riskloom.operators import explain, models, requests, sampling
+from riskloom.operators.features import FeatureEncoding
+from riskloom.plans.model_jobs import latest_forest
 from riskloom.session import use_utc
 from riskloom.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def background(spark: SparkSession, folder: str):
     """Literal background: the 100 complete stored alerts with the smallest ids."""
-    return explain.background_literal(explain.smallest_ids(_alerts(spark, folder), BACKGROUND_ROWS))
+    return explain.background_literal(explain.smallest_ids(_alerts(spark, folder), BACKGROUND_ROWS), BACKGROUND_ROWS)
 
 
 def review_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,12 +65,30 @@ def explain_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyst_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """A text-generator prompt per review candidate, with its top contributions."""
-    rows = review_rows(spark, folder)
-    contribs = explain.explanation_records(explain.shapley_wide(rows, background(spark, folder))) \
+    rows = alert_ops.review_candidates(alert_ops.clean_alerts(_alerts(spark, folder)))
+    wide = explain.shapley_wide(explain.complete(rows), background(spark, folder))
+    contribs = explain.explanation_records(wide) \
         .select("id", "contributions")
     return explain.analyst_prompts(rows, contribs)
 
 
+def explain_alerts_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Shapley values of the saved forest's score for the alerts to review next."""
+    model, _ = models.load_model(spark, latest_forest(spark, folder).path)
+    wide = explain.shapley_wide(review_rows(spark, folder), background(spark, folder), models.model_scorer(model))
+    return explain.shapley_long(wide)
+
+
+def score_requests_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests answered by the saved forest, each with its top contributing features."""
+    model, config = models.load_model(spark, latest_forest(spark, folder).path)
+    encoding = FeatureEncoding.from_json(config["encoding"])
+    importances = model.stages[-1].featureImportances.toArray().tolist()
+    top = explain.top_features(encoding.names, importances, encoding.numerical, encoding.means, encoding.stds)
+    reqs = _requests(spark, folder).filter(F.col("endpoint").isin("/predict", "/predict/batch"))
+    return requests.score_items(reqs, scorer=models.model_scorer(model), details={"top_features": top})
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, folder, "score_requests")

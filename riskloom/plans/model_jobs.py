@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
+import time
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,9 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators import models, sampling
 from riskloom.operators.cards import weak_label_cards
 from riskloom.operators.features import balanced_class_weights as class_weights
-from riskloom.operators.features import FeatureEncoding, categories, encode, fit_encoding
-from riskloom.session import materialize, run_folder, use_utc
+from riskloom.operators.features import encode, fit_encoding
+from riskloom.operators.models import read_configs
+from riskloom.session import lasting_folder, materialize, run_folder, use_utc
 from riskloom.sources.history import history_features
 from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
 
@@ -34,10 +35,10 @@ def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class TrainedForest:
+    """What a saved forest's configuration tells about it; the model itself is at ``path``."""
+
     model_id: str
     path: str
-    model: PipelineModel
-    encoding: FeatureEncoding
     threshold: float
     sampled_rows: int
     train_rows: int
@@ -52,9 +53,14 @@ def _scored_pairs(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"), "*")
 
 
-def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings = SETTINGS) -> TrainedForest:
-    """Sample, split, rebalance, encode, fit, pick the threshold by F1 and save."""
-    base = run_folder(spark, "forest")
+def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings = SETTINGS,
+                 keep: bool = False) -> TrainedForest:
+    """Sample, split, rebalance, encode, fit, pick the threshold by F1 and save.
+
+    With ``keep`` the forest is saved where :func:`latest_forest` finds it.
+    """
+    model_id = f"rf-{time.time_ns():020d}"
+    base = lasting_folder(spark, folder, f"deployed/{model_id}") if keep else run_folder(spark, "forest")
     rows = labelled_features(spark, folder)
     if rows.filter(F.col(LABEL) == 1).isEmpty():
         raise ValueError("no fraud rows to train on")
@@ -80,34 +86,24 @@ def train_forest(spark: SparkSession, folder: str, settings: TrainingSettings =
     best = ev.best_threshold(ev.threshold_sweep(tune_pairs, list(settings.threshold_grid))).first()
     test_f1 = ev.threshold_sweep(pairs, [float(best["threshold"])]).first()["f1"]
     auc = ev.roc_auc(ev.cumulative(pairs)).first()["auc"]
-    model_id = "rf-" + base.rsplit("-", 1)[-1]
-    models.save_model(spark, model, f"{base}/model", best["threshold"], "RandomForestClassifier", encoding,
-                      {"model_id": model_id})
     test_rows = sizes.get("test", 0)
-    return TrainedForest(model_id, f"{base}/model", model, encoding, float(best["threshold"]),
-                         test_rows + sizes.get("train", 0), train.count(), test_rows, f"{base}/split/split=test",
-                         auc, float(test_f1))
-
-
-_LATEST: dict[str, TrainedForest] = {}
-
-
-def _key(spark: SparkSession, folder: str) -> str:
-    return hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()
+    trained = TrainedForest(model_id, f"{base}/model", float(best["threshold"]), test_rows + sizes.get("train", 0),
+                            train.count(), test_rows, f"{base}/split/split=test", auc, float(test_f1))
+    models.save_model(spark, model, trained.path, trained.threshold, "RandomForestClassifier", encoding,
+                      {"training": asdict(trained)})
+    return trained
 
 
 def latest_forest(spark: SparkSession, folder: str) -> TrainedForest:
-    """The forest trained on ``folder`` in this application, training one if there is none."""
-    key = _key(spark, folder)
-    if key not in _LATEST:
-        _LATEST[key] = train_forest(spark, folder)
-    return _LATEST[key]
+    """The newest forest saved for the tables in ``folder``, by any application; trains one if there is none."""
+    configs = read_configs(spark, lasting_folder(spark, folder, "deployed/*/model"))
+    saved = [TrainedForest(**c["training"]) for c in configs]
+    return max(saved, key=lambda t: t.model_id) if saved else train_forest(spark, folder, keep=True)
 
 
 def train_forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """The training job: one row describing the trained and saved forest."""
-    t = train_forest(spark, folder)
-    _LATEST[_key(spark, folder)] = t
+    t = train_forest(spark, folder, keep=True)
     return spark.createDataFrame(
         [(t.model_id, t.sampled_rows, t.train_rows, t.test_rows, t.threshold, t.test_auc, t.test_f1)],
         "model_id string, sampled_rows bigint, train_rows bigint, test_rows bigint, threshold double, "
@@ -215,38 +211,16 @@ def train_weak_label_logistic(spark: SparkSession, folder: str) -> DataFrame:
     split = sampling.random_split(rows, SETTINGS.test_share, SETTINGS.seed, ["transaction_id"])
     split = materialize(split, "card-split")
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    devices = categories(train, "device_type")
-    merchants = categories(train, "merchant")
-    enc = _card_encoding(devices, merchants)
-    model = models.fit_logistic(train, enc, 1000, label="weak_label")
+    model = models.fit_indexed_logistic(train, ["device_type", "merchant"], ["amount"], "weak_label", 1000)
     pairs = models.score(model, test).select(F.col("weak_label").alias("y"), F.col("ml_score").alias("s"))
     return _report(pairs, 0.5).filter(F.col("label").isin("0", "1", "accuracy"))
 
 
-def _card_encoding(devices, merchants) -> "CardEncoding":
-    return CardEncoding(tuple(devices), tuple(merchants))
-
-
-@dataclass(frozen=True)
-class CardEncoding:
-    """One-hot device and merchant in sorted order, then the raw amount, unscaled."""
-
-    devices: tuple
-    merchants: tuple
-
-    def sql(self, prefix: str = "f") -> str:
-        def text(v: str) -> str:
-            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        parts = [f"CASE WHEN device_type = {text(c)} THEN 1.0D ELSE 0.0D END AS `{prefix}{i}`"
-                 for i, c in enumerate(self.devices)]
-        base = len(self.devices)
-        parts += [f"CASE WHEN merchant = {text(c)} THEN 1.0D ELSE 0.0D END AS `{prefix}{base + i}`"
-                  for i, c in enumerate(self.merchants)]
-        parts.append(f"CAST(amount AS DOUBLE) AS `{prefix}{base + len(self.merchants)}`")
-        return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
-
-    def input_columns(self, prefix: str = "f") -> list[str]:
-        return [f"{prefix}{i}" for i in range(len(self.devices) + len(self.merchants) + 1)]
+def fit_balanced_logistic(train: DataFrame) -> PipelineModel:
+    weights = class_weights(train).select(LABEL, F.col("weight").alias("_w"))
+    # One row per class, so the weights table is tiny.
+    weighted = train.join(F.broadcast(weights), LABEL)
+    return models.fit_logistic(weighted, fit_encoding(train), 200, weight="_w")
 
 
 def train_balanced_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +229,7 @@ def train_balanced_logistic(spark: SparkSession, folder: str) -> DataFrame:
     split = sampling.stratified_split(rows, LABEL, SETTINGS.test_share, SETTINGS.seed, IDENTITY)
     split = materialize(split, "ledger-split")
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    enc = fit_encoding(train)
-    weights = class_weights(train).select(LABEL, F.col("weight").alias("_w"))
-    # One row per class, so the weights table is tiny.
-    weighted = train.join(F.broadcast(weights), LABEL)
-    model = models.fit_logistic(weighted, enc, 200, weight="_w")
+    model = fit_balanced_logistic(train)
     pairs = models.score(model, test).select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s"))
     pairs = materialize(pairs, "scored-logistic")
     auc = ev.roc_auc(ev.cumulative(pairs)).select(
@@ -267,3 +237,21 @@ def train_balanced_logistic(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("double").alias("recall"), F.col("auc").alias("f1"),
         (F.col("positives") + F.col("negatives")).alias("support"))
     return _report(pairs, 0.5).unionByName(auc)
+
+
+def compare_models_on_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC curves of the forest and the logistic baseline, fitted on one split, on the held-out rows."""
+    rows = labelled_features(spark, folder)
+    split = materialize(sampling.stratified_split(rows, LABEL, SETTINGS.test_share, SETTINGS.seed, IDENTITY),
+                        "comparison-split")
+    train, test = (split.filter(F.col("split") == side).drop("split") for side in ("train", "test"))
+    balanced = materialize(sampling.undersample(train, LABEL, SETTINGS.minority_ratio, SETTINGS.seed, IDENTITY),
+                           "comparison-undersampled")
+    fitted = {"forest": models.fit_forest(balanced, fit_encoding(balanced), SETTINGS),
+              "logistic": fit_balanced_logistic(train)}
+    curves = []
+    for name, model in fitted.items():
+        cum = ev.cumulative(_scored_pairs(model, test).select("y", "s"))
+        auc = ev.roc_auc(cum).first()["auc"]
+        curves.append(ev.thin_roc_curve(cum).withColumns({"model": F.lit(name), "auc": F.lit(auc).cast("double")}))
+    return curves[0].unionByName(curves[1]).select("model", "point", "threshold", "fpr", "tpr", "auc")

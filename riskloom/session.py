@@ -82,10 +82,10 @@ def lasting_folder(spark: SparkSession, tables: str, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/lasting-{owner}/{name}"
 
 
-def read_stored(spark: SparkSession, path: str, schema):
-    """The Parquet table at ``path``, or no rows if nothing has been stored there yet."""
+def read_stored(spark: SparkSession, path: str, schema, file_format: str = "parquet"):
+    """The table at ``path``, or no rows if nothing has been stored there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(file_format).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

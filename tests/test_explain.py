@@ -44,7 +44,7 @@ def test_shapley_matches_brute_force(spark):
             (3, "CASH_OUT", 60000.0, 0.0, 0.0, 0.0, 60000.0)]
     bg = [("DEBIT", 100.0, 500.0, 400.0, 0.0, 100.0), ("CASH_OUT", 300000.0, 300000.0, 0.0, 10.0, 0.0),
           ("PAYMENT", 12.0, 0.0, 0.0, 0.0, 0.0)]
-    background = explain.background_literal(spark.createDataFrame(bg, schema.split(", ", 1)[1]))
+    background = explain.background_literal(spark.createDataFrame(bg, schema.split(", ", 1)[1]), 100)
     wide = {r["id"]: r for r in explain.shapley_wide(spark.createDataFrame(rows, schema), background).collect()}
     for r in rows:
         phis, base, pred = brute_shapley(r[1:], bg)

@@ -5,8 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import evaluation as ev
 from riskloom.operators import models
-from riskloom.plans import model_jobs
+from riskloom.plans import explain_jobs, model_jobs, stream_jobs
+from riskloom.sources.tables import read_table
+from riskloom.streaming import detector
 
 
 @pytest.fixture(scope="module")
@@ -27,19 +30,17 @@ def test_save_load_keeps_scores(spark, sf_dir, trained):
     assert config["features"] == ["type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
                                   "newbalanceDest"]
     test = spark.read.parquet(trained.test_path)
-    a = models.score(trained.model, test).select("_row_content", "_row_copy", F.col("ml_score").alias("a"))
-    b = models.score(loaded, test).select("_row_content", "_row_copy", F.col("ml_score").alias("b"))
-    joined = a.join(b, ["_row_content", "_row_copy"])
-    assert joined.count() == test.count()
-    assert joined.filter(F.col("a") != F.col("b")).count() == 0
-    assert joined.filter((F.col("a") < 0) | (F.col("a") > 1)).count() == 0
+    twice = models.score(loaded, models.score(models.load_model(spark, trained.path)[0], test, "first"))
+    assert twice.count() == trained.test_rows
+    assert twice.filter((F.col("first") != F.col("ml_score")) | ~F.col("ml_score").between(0, 1)).count() == 0
+    assert model_jobs.latest_forest(spark, sf_dir) == trained
 
 
 def test_unseen_type_scores(spark, trained):
     rows = spark.createDataFrame([("NEW_KIND", 10.0, 0.0, 0.0, 0.0, 0.0)],
                                  "type string, amount double, oldbalanceOrg double, newbalanceOrig double, "
                                  "oldbalanceDest double, newbalanceDest double")
-    s = models.score(trained.model, rows).first()["ml_score"]
+    s = models.score(models.load_model(spark, trained.path)[0], rows).first()["ml_score"]
     assert 0.0 <= s <= 1.0
 
 
@@ -91,3 +92,34 @@ def test_threshold_tuned_on_validation_split(spark, sf_dir):
     assert t.threshold in [k / 10 for k in range(1, 10)]
     assert t.test_rows == math.ceil(0.2 * t.sampled_rows)
     assert 0.0 <= t.test_f1 <= 1.0
+
+
+def test_saved_model_serves_requests_alerts_and_streams(spark, sf_dir, trained):
+    answers = explain_jobs.score_requests_with_saved_model(spark, sf_dir)
+    plain = explain_jobs.score_request_items(spark, sf_dir)
+    keys = ["request_id", "item", "transaction_id", "reject_reason"]
+    assert answers.select(*keys).exceptAll(plain.select(*keys)).count() == 0
+    assert answers.filter(F.col("reject_reason").isNull() & (F.size("top_features") != 6)).count() == 0
+
+    model, _ = models.load_model(spark, model_jobs.latest_forest(spark, sf_dir).path)
+    alerts = stream_jobs.detect_with_saved_model(spark, sf_dir)
+    batch = detector.detect(read_table(spark, sf_dir, "txn_stream"), models.model_scorer(model))
+    columns = ["kafka_partition", "kafka_offset", "ml_score", "severity"]
+    assert alerts.count() == batch.count() == alerts.select("id").distinct().count()
+    assert alerts.select(*columns).exceptAll(batch.select(*columns)).count() == 0
+
+
+def test_saved_model_shapley_values_add_up(spark, sf_dir, trained):
+    rows = explain_jobs.explain_alerts_with_saved_model(spark, sf_dir)
+    per_alert = rows.groupBy("id").agg(F.sum("phi").alias("phi"), F.first("base_value").alias("b"),
+                                       F.first("prediction").alias("p"), F.count("feature").alias("n")).collect()
+    assert per_alert and all(r["n"] == 6 and abs(r["phi"] - (r["p"] - r["b"])) < 1e-9 for r in per_alert)
+
+
+def test_thin_roc_curve_keeps_the_area(spark):
+    # Scores 0.9, 0.8 and 0.7 add one fraud row each, so the middle one is on a straight line.
+    pairs = [(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.6), (1, 0.5), (0, 0.5)]
+    cum = ev.cumulative(spark.createDataFrame(pairs, "y int, s double"))
+    points = sorted(tuple(r) for r in ev.thin_roc_curve(cum).select("point", "fpr", "tpr", "threshold").collect())
+    assert points == [(0, 0.0, 0.0, None), (1, 0.0, 0.25, 0.9), (2, 0.0, 0.75, 0.7), (3, 0.5, 0.75, 0.6),
+                      (4, 1.0, 1.0, 0.5)]

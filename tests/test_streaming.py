@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch versions, and a restart stores nothing twice."""
 
 import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from riskloom.config import ALERT_COLUMNS
 from riskloom.plans import stream_jobs
 from riskloom.session import run_folder
-from riskloom.sources import alert_files
 from riskloom.sources.tables import read_table
 from riskloom.sources.topic import TOPIC_SCHEMA, read_topic_stream
 from riskloom.streaming import dedupe, detector, monitor, updates
@@ -59,7 +59,7 @@ def test_csv_sink_reads_back_once(spark, sf_dir, topic_parts):
     stream = read_topic_stream(spark, topic_parts, "*.parquet", max_files_per_trigger=1)
     detector.wait(detector.start_alert_csv(stream, paths, processing_time=None))
     detector.wait(detector.start_alert_csv(stream, paths, processing_time=None))
-    back = alert_files.read_alert_files(alert_files.list_folder(spark, paths.csv_alerts)).select(*ALERT_COLUMNS)
+    back = detector.read_alert_csv(spark, paths)
     batch = detector.detect(read_table(spark, sf_dir, "txn_stream")).select(*ALERT_COLUMNS)
     assert diff(spark_rows(back), spark_rows(batch)) == ""
 
@@ -143,3 +143,17 @@ def test_rolling_performance_counts_missed_fraud(spark):
     out = sorted(monitor.rolling_performance(graded).collect())
     assert [r["window_start"].strftime("%H:%M") for r in out] == ["09:30", "09:45", "10:00", "10:15"]
     assert all((r["total_predictions"], r["precision"], r["recall"]) == (2, 1.0, 0.5) for r in out)
+
+
+def test_csv_sink_keeps_odd_text(spark):
+    base = run_folder(spark, "test-csv-text")
+    # Made-up ids with separators, quotes, spaces and a line break.
+    ids = ["a,b", ' padded "x" ', "back\\slash", "two\nlines"]
+    event = {"timestamp": " 100 ", "type": "TRANSFER", "amount": 5e5, "oldbalanceOrg": 5e5, "newbalanceOrig": 0,
+             "oldbalanceDest": 0, "newbalanceDest": 0}
+    rows = [(i, 0, None, json.dumps({"transaction_id": t, **event})) for i, t in enumerate(ids)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{base}/in/topic")
+    paths = detector.SinkPaths(f"{base}/out")
+    detector.wait(detector.start_alert_csv(read_topic_stream(spark, f"{base}/in/*"), paths, processing_time=None))
+    back = [(r["transaction_id"], r["timestamp"]) for r in detector.read_alert_csv(spark, paths).collect()]
+    assert sorted(back) == sorted((t, " 100 ") for t in ids)
