@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.config import FEATURES, MONEY_COLUMNS
-from riskloom.plans import explain_jobs, model_jobs
+from riskloom.plans import alert_reports, explain_jobs, model_jobs
 
 LEDGER_COLUMNS = ("type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "isFraud")
 
@@ -79,8 +79,9 @@ def test_background_sample_job(spark, sf_dir):
 
 def test_analyst_prompts_job(spark, sf_dir):
     prompts = explain_jobs.analyst_prompts(spark, sf_dir).collect()
-    cands = explain_jobs.review_rows(spark, sf_dir).collect()
-    assert {r["id"] for r in prompts} == {r["id"] for r in cands}
+    # Alerts with a missing amount need a review too.
+    cands = alert_reports.review_candidates(spark, sf_dir).collect()
+    assert len(prompts) == len(cands) and {r["id"] for r in prompts} == {r["id"] for r in cands}
     for p in prompts:
         assert "150 words" in p["prompt"] and "Top feature contributions" in p["prompt"]
 
