@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.config import SERVICE_THRESHOLD, STREAM_SETTINGS
 from riskloom.functions.numeric import complete_features
-from riskloom.operators import accounts, drift
+from riskloom.operators import accounts, drift, events
 from riskloom.operators import evaluation as ev
 from riskloom.operators.detection import grade_complete
-from riskloom.operators.events import validate_events
 from riskloom.session import run_folder, use_utc
-from riskloom.sources import history
+from riskloom.sources import history, topic
 from riskloom.sources.tables import read_table
-from riskloom.sources.topic import decode_events
 
 GRADE_COLUMNS = ("step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
                  "isFraud", "ml_score", "is_fraud_ml", "high_amount_flag", "zero_balance_mismatch", "rule_flag",
@@ -137,5 +135,5 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the topic's transactions are from the ledger that models learn from."""
     use_utc(spark)
     ledger = history.history_features(read_table(spark, folder, "txn_history")).filter(complete_features())
-    live = validate_events(decode_events(read_table(spark, folder, "txn_stream")))
+    live = events.validate_events(topic.decode_events(read_table(spark, folder, "txn_stream")))
     return drift.feature_drift(ledger, live.filter(F.col("reject_reason").isNull()))
