@@ -69,11 +69,15 @@ def materialize(df, name: str):
     """Write ``df`` once to a new folder under the shared root and read it back.
 
     This cuts the lineage with a single computation (a checkpoint would run the
-    plan twice) and survives the loss of executors.
+    plan twice) and survives the loss of executors.  The folder is removed when the
+    application ends.
     """
-    path = run_folder(df.sparkSession, name)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
+    return spark.read.parquet(path)
 
 
 def lasting_folder(spark: SparkSession, tables: str, name: str) -> str:
