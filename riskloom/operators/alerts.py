@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.config import SEVERITIES, STREAM_SETTINGS, DetectionSettings
 from riskloom.functions.rules import apply_rules, risk_level
 from riskloom.functions.times import epoch_seconds_to_ts, floor_minutes
-from riskloom.operators.ordering import top_n_ranked
+from riskloom.operators.ordering import number_rows, top_n_ranked
 
 
 def dedupe_alerts(alerts: DataFrame, with_copies: bool = True, columns=None) -> DataFrame:
@@ -166,8 +166,8 @@ def review_candidates(clean: DataFrame, severities=("critical", "high"), limit:
         # No cap: the fallback needs only whether any candidate exists.
         any_cand = marked.filter(F.col("_cand")).limit(1).count() > 0
         kept = marked.filter(F.col("_cand")) if any_cand else marked
-        ranked = kept.withColumn("rank", F.row_number().over(Window.orderBy(*time_order)).cast("int"))
-        return ranked.select("rank", *clean.columns)
+        ranked = number_rows(kept, time_order, "rank", start=1)
+        return ranked.select(F.col("rank").cast("int").alias("rank"), *clean.columns)
     top = marked.orderBy(F.col("_cand").desc(), *time_order).limit(limit)
     any_cand = F.max(F.col("_cand").cast("int")).over(Window.partitionBy(F.lit(1)))
     kept = top.withColumn("_any", any_cand).filter(F.col("_cand") | (F.col("_any") == 0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import f1, ratio_or_zero
-from riskloom.operators.ordering import number_rows, range_cuts, running_totals
+from riskloom.operators.ordering import number_rows, range_count, range_cuts, running_totals
 from riskloom.session import materialize
 
 
@@ -40,7 +40,8 @@ def cumulative(scored: DataFrame, label: str = "y", score: str = "s") -> Cumulat
         F.count(F.lit(1)).alias("at_score"),
     ).withColumn("one", F.lit(1))
     per_score = materialize(per_score, "score-counts")
-    totals = per_score.agg(F.sum("pos"), F.sum("neg"), range_cuts(F.col("threshold"))).first()
+    cuts = range_cuts(F.col("threshold"), range_count(scored.sparkSession))
+    totals = per_score.agg(F.sum("pos"), F.sum("neg"), cuts).first()
     run = running_totals(per_score, "threshold", ["pos", "neg", "one"], descending=True, materialized=True,
                          cuts=totals[2])
     run = run.select("threshold", "pos", "neg", "at_score", F.col("cum_pos").alias("tp"),

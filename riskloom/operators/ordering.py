@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import materialize
@@ -18,24 +18,30 @@ def top_n_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "ra
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def range_cuts(values: Column, buckets: int = 64):
+def range_count(spark: SparkSession) -> int:
+    """How many ranges to cut values into: one for each shuffle partition, so that a range fits in a task."""
+    return max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def range_cuts(values: Column, buckets: int):
     """Aggregate giving approximate quantile cut points that split ``values`` into ``buckets`` ranges."""
     return F.percentile_approx(values, [i / buckets for i in range(1, buckets)], 10000)
 
 
 def running_totals(counts: DataFrame, order_col: str, sum_cols: list[str], descending: bool = True,
-                   buckets: int = 64, prefix: str = "cum_", materialized: bool = False,
+                   buckets: int | None = None, prefix: str = "cum_", materialized: bool = False,
                    cuts: list | None = None) -> DataFrame:
     """Running sums of ``sum_cols`` along ``order_col`` (one row per distinct value).
 
     A window over the whole table would run in one task.  Instead the values are
     cut into ranges at approximate quantiles; each range is summed in its own
     task and shifted by the totals of the ranges before it.  Only the cut points
-    (at most ``buckets`` values) and one total per range are small shared data.
+    (``buckets`` values, by default as many as shuffle partitions) and one total per range are small shared data.
     """
     if not materialized:
         counts = materialize(counts, "running-totals")
     if cuts is None:
+        buckets = buckets or range_count(counts.sparkSession)
         cuts = counts.agg(range_cuts(F.col(order_col), buckets)).first()[0]
     cuts = sorted(set(c for c in (cuts or []) if c is not None))
     v = F.col(order_col)
