@@ -48,38 +48,53 @@ def _runs_joined(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.nda
     return names, row[at], at
 
 
+def _row_starts(row: np.ndarray) -> np.ndarray:
+    first = np.ones(len(row), dtype=bool)
+    first[1:] = row[1:] != row[:-1]
+    return first
+
+
 def _phrase_starts(names: np.ndarray, row: np.ndarray) -> np.ndarray:
     """Where phrases begin: at the local maxima of labels found by coin tossing, and at each row's start.
 
     A label names the lowest bit in which a symbol differs from the one before it, and that
     bit's value.  Neighbours keep different labels, and two or three rounds shrink bytes or
-    64-bit names to a handful of labels, so a maximum is never far away.
+    64-bit names to a handful of labels, so a maximum is never far away.  A row's first symbol
+    is labelled by its lowest bit and its last one begins no phrase, whatever the rows beside it hold.
     """
+    first = _row_starts(row)
+    borders = np.flatnonzero(first)
     label = names
     for _ in range(2 if names.dtype == np.uint8 else 3):
         before = np.empty_like(label)
         before[1:] = label[:-1]
-        before[0] = ~label[0]
+        before[borders] = ~label[borders]
         differ = label ^ before
         one = label.dtype.type(1)
         lowest = np.bitwise_count((differ & (~differ + one)) - one)
         label = (lowest << np.uint8(1)) | ((label >> lowest.astype(label.dtype)) & one).astype(np.uint8)
     start = np.zeros(len(label), dtype=bool)
     start[1:-1] = (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
-    start[1:] &= ~start[:-1]
-    first = np.ones(len(row), dtype=bool)
-    first[1:] = row[1:] != row[:-1]
+    start[borders - 1] = False
     return np.flatnonzero(start | first)
 
 
-def phrase_levels(data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The level, names and rows of all phrases, from single bytes up to one phrase for each row."""
+def phrase_levels(data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The level, names and rows of all phrases, and which of them are whole rows, from single bytes up.
+
+    A row that has become one phrase is in no later level.
+    """
     names = _BYTE_NAMES[data]
     row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     for level in range(LEVELS):
-        yield level, names, row
-        if len(names) == 1 + np.count_nonzero(row[1:] != row[:-1]):
+        first = _row_starts(row)
+        whole = first & np.append(first[1:], True)
+        yield level, names, row, whole
+        if whole.all():
             return
+        if whole.any():
+            names, row = names[~whole], row[~whole]
+            data = data if level else data[~whole]
         names, row, at = _runs_joined(names, row)
         start = _phrase_starts(names if level else data[at], row)
         place = np.arange(len(names)) - np.repeat(start, np.diff(np.append(start, len(names))))
@@ -88,16 +103,19 @@ def phrase_levels(data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int,
 
 
 def sketches(texts: list[bytes]) -> np.ndarray:
-    """A row of ``PLACES`` phrase names for each text.  Of a short text also single bytes and pairs count."""
+    """A row of ``PLACES`` phrase names for each text, which depend on this text alone.
+
+    Of a short text also single bytes and pairs count, and of any text the phrase that spans it.
+    """
     out = np.full((len(texts), PLACES), _NOTHING)
     filled = [i for i, t in enumerate(texts) if t]
     if not filled:
         return out
     lengths = np.array([len(texts[i]) for i in filled])
     flat = np.full(len(filled) * PLACES, _NOTHING)
-    for level, names, row in phrase_levels(np.frombuffer(b"".join(texts), np.uint8), lengths):
+    for level, names, row, whole in phrase_levels(np.frombuffer(b"".join(texts), np.uint8), lengths):
         if level < LEAST_LEVEL:
-            few = lengths[row] < 16
+            few = whole | (lengths[row] < 16)
             names, row = names[few], row[few]
         place = row.astype(np.int64) * PLACES + (names & np.uint64(PLACES - 1)).astype(np.int64)
         np.minimum.at(flat, place, names)

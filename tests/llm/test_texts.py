@@ -69,6 +69,16 @@ def test_fingerprints_survive_shifts():
     assert fingerprints.likeness(one, none) < 0.1
 
 
+def test_fingerprints_depend_on_their_text_alone(odd_texts):
+    texts = [t for _, t in odd_texts if t] + ["a", "ab", "b" * 160, "b" * 20 + "c", "item59", "w1 item5"]
+    alone = {t: fingerprints.fingerprint_texts([t])[0] for t in texts}
+    assert fingerprints.likeness(alone["b" * 160], alone["aaaa" * 40]) == 0
+    draw = random.Random(6)
+    for _ in range(20):
+        draw.shuffle(texts)
+        assert fingerprints.fingerprint_texts(texts) == [alone[t] for t in texts]
+
+
 def test_pseudonyms_keep_formats(documents):
     # Numbers and addresses made up for the test.
     rows = [(1, "card 4539 1488 0343 6467 and 4539148803436467, not 4539148803436468"), (2, "+1 (017) 555-7713!"),
