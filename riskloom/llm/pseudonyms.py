@@ -110,8 +110,8 @@ def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
     Null and empty texts stay as they are.
     """
     text = F.col("text")
-    # Few texts hold any such value, and the rest need only this one search.
-    matches = F.when(text.rlike(r"[0-9]{2}|@"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
+    # Every such value has a digit or an @, and texts without need only this one search.
+    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
     name = "found_" + "_".join(documents.columns)
     found = documents.withColumn(name, F.transform(matches, lambda m: F.struct(
         m.alias("old"), pseudonym(m, F.lit(key)).alias("new"))))

@@ -79,6 +79,10 @@ def test_fingerprints_depend_on_their_text_alone(odd_texts):
         assert fingerprints.fingerprint_texts(texts) == [alone[t] for t in texts]
 
 
+def with_pseudonyms_by_id(table):
+    return pseudonyms.with_pseudonyms(table, "secret").orderBy("doc_id").collect()
+
+
 def test_pseudonyms_keep_formats(documents):
     # Numbers and addresses made up for the test.
     rows = [(1, "card 4539 1488 0343 6467 and 4539148803436467, not 4539148803436468"), (2, "+1 (017) 555-7713!"),
@@ -97,6 +101,12 @@ def test_pseudonyms_keep_formats(documents):
     assert [found[i]["replaced"] for i in range(1, 9)] == [2, 1, 1, 2, 1, 0, 0, 0]
 
 
+def test_addresses_of_single_digits_get_pseudonyms(documents):
+    rows = [(1, "ask 8.8.8.8"), (2, "ask 8.8.8.8 or call 12")]
+    one, other = (r["text"] for r in with_pseudonyms_by_id(documents(rows)))
+    assert one != rows[0][1] and other == one + " or call 12"
+
+
 def test_pseudonyms_are_a_permutation(spark):
     digits = spark.range(1000).selectExpr("lpad(id, 3, '0') AS d")
     found = digits.select(pseudonyms.permuted_digits(digits["d"], "test", pseudonyms.F.lit("k")).alias("p")).collect()
