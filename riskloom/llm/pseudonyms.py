@@ -4,7 +4,7 @@ Card and phone numbers, IP addresses and dates are replaced by others of the sam
 keyed Feistel network permutes all values of a kind, so equal values stay equal in every
 document, different ones stay different, and nobody without the key can tell which value
 stood there.  Only valid values are touched: card numbers with a right check digit, IP
-addresses with parts up to 255, dates that exist.  E-mail addresses have no fixed set of
+addresses with parts up to 255, dates that exist, phone numbers as long as their country has them.  E-mail addresses have no fixed set of
 values; they get an address made from a keyed digest.
 
 Everything is built from SQL functions and runs inside the JVM.
@@ -20,13 +20,29 @@ from riskloom.sources.tables import read_table
 KEY_SETTING = "spark.riskloom.pseudonymKey"
 ROUNDS = 8
 
-CARD = r"(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{13,19})(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+CARD = r"(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+#: Country codes, by how many digits follow them.
+COUNTRIES = {"10": "[17]|9[01]", "9": "3[134]|4[18]|61", "9,10": "44", "8": "4[57]|65",
+             "6,12": r"2[07]|3[0269]|4[0369]|5[1-8]|6[02-46]|8[1246]|9[2-58]|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d"}
+_NEXT_DIGIT = r"(?:\)?[ ./-]?\(?\d)"
+_ABROAD = "|".join(rf"(?:{codes})(?: ?\(0\))?{_NEXT_DIGIT}{{{size}}}" for size, codes in COUNTRIES.items())
+_NOT_INSIDE = r"(?<!\d)(?<!\d[.-])"
+#: With a country code; in North America without one; elsewhere with a leading zero.  The last two need separators.
+PHONE = "|".join((
+    r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    rf"\+(?:{_ABROAD})(?!\d)",
+    _NOT_INSIDE + r"(?:1[ .-]?(?=\()|1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ ./-])[2-9]\d\d[ .-]\d{4}(?![.-]?\d)",
+    _NOT_INSIDE + rf"\(?0(?!\d{{6}})[1-9]{_NEXT_DIGIT}{{7,9}}(?![.-]?\d)"))
+#: What comes before the number inside a country, and stays.
+PHONE_PREFIX = rf"^(?:\+(?:{'|'.join(COUNTRIES.values())})(?: ?\(0\))?|\+\d{{1,3}}(?=[ .(-])|1(?=[ .(-])|\(?0)"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d./])\d{2}\.\d{2}\.\d{4}(?![\d])"
+SLASH_DATE = r"(?<![\d/])(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{2}/\d{2})(?![\d/])"
+#: The month comes first where both readings exist.
+SLASH_FORMS = ("MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy", "yyyy/MM/dd")
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-ANY = "|".join((EMAIL, PHONE, ISO_DATE, DAY_FIRST_DATE, IP, CARD))
+ANY = "|".join((EMAIL, ISO_DATE, DAY_FIRST_DATE, SLASH_DATE, IP, PHONE, CARD))
 
 #: The calendar repeats after 400 years, that is 189 * 773 days.
 FIRST_DAY, LAST_DAY, DAY_SIDES = "1800-01-01", "2199-12-31", (189, 773)
@@ -72,12 +88,15 @@ def check_digit(payload: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10) % 10).cast("string")
 
 
-def _date(found: Column, form: str, key: Column) -> Column:
-    day = F.try_to_date(found, form)
+def _date(found: Column, forms: tuple[str, ...], key: Column) -> Column:
+    """Another date in the first of the ``forms`` in which ``found`` is one."""
+    read = [F.try_to_date(found, form) for form in forms]
+    day = F.coalesce(*read)
     place = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
     pair = permuted(F.floor(place / DAY_SIDES[1]), place % DAY_SIDES[1], DAY_SIDES, "date", key)
     other = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["a"] * DAY_SIDES[1] + pair["b"]).cast("int"))
-    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_format(other, form))
+    written = F.coalesce(*(F.when(r.isNotNull(), F.date_format(other, form)) for r, form in zip(read, forms)))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), written)
 
 
 def pseudonym(found: Column, key: Column) -> Column:
@@ -85,7 +104,7 @@ def pseudonym(found: Column, key: Column) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
     card = permuted_digits(payload, "card", key)
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)  # the country stays, where it can be told apart
+    code = F.regexp_extract(found, PHONE_PREFIX, 0)
     number = F.substring(found, F.length(code) + 1, F.length(found))
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("int"))
     address = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], (65536, 65536), "ip", key)
@@ -96,11 +115,12 @@ def pseudonym(found: Column, key: Column) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
     return (F.when(whole(EMAIL), F.concat(F.lit("person."), F.substring(mail, 1, 16), F.lit("@example.invalid")))
+            .when(whole(ISO_DATE), _date(found, ("yyyy-MM-dd",), key))
+            .when(whole(DAY_FIRST_DATE), _date(found, ("dd.MM.yyyy",), key))
+            .when(whole(SLASH_DATE), _date(found, SLASH_FORMS, key))
+            .when(whole(IP), F.when(F.array_max(parts) < 256, F.concat_ws(".", *quads)))
             .when(whole(PHONE), F.concat(code, in_format(number, permuted_digits(
                 F.regexp_replace(number, r"\D", ""), "phone", key))))
-            .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", key))
-            .when(whole(DAY_FIRST_DATE), _date(found, "dd.MM.yyyy", key))
-            .when(whole(IP), F.when(F.array_max(parts) < 256, F.concat_ws(".", *quads)))
             .when(F.substring(digits, -1, 1) == check_digit(payload), in_format(found, F.concat(card, check_digit(card)))))
 
 

@@ -101,6 +101,33 @@ def test_pseudonyms_keep_formats(documents):
     assert [found[i]["replaced"] for i in range(1, 9)] == [2, 1, 1, 2, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("values", [
+    # Numbers made up for the test; those of one list are the same number.
+    ["(212) 555-0123", "212-555-0123", "212.555.0123", "1-212-555-0123", "+1 212 555 0123", "+12125550123"],
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958"],
+    ["+33 1 23 45 67 89", "01 23 45 67 89", "+33123456789"], ["+49 30 1234567", "030/1234567"], ["+47 22 12 34 56"],
+    ["3782 822463 10005", "3782-822463-10005", "378282246310005"]])
+def test_pseudonyms_of_grouped_numbers(documents, values):
+    found = with_pseudonyms_by_id(documents([(i, f"x {v}, 12 y") for i, v in enumerate(values)]))
+    new = [re.fullmatch("x (.*), 12 y", r["text"])[1] for r in found]
+    assert [re.sub(r"\d", "9", n) for n in new] == [re.sub(r"\d", "9", v) for v in values]
+    assert not set(new) & set(values) and len({re.sub(r"\D", "", n)[-8:] for n in new}) == 1
+
+
+@pytest.mark.parametrize("values", [["12/31/1999", "31/12/1999", "1999/12/31", "1999-12-31", "31.12.1999"],
+                                    ["1/2/1999", "01/02/1999", "1999-01-02"]])
+def test_pseudonyms_of_dates(documents, values):
+    new = [r["text"] for r in with_pseudonyms_by_id(documents(list(enumerate(values))))]
+    assert not set(new) & set(values) and len({tuple(sorted(map(int, re.split(r"\D", n)))) for n in new}) == 1
+
+
+def test_other_numbers_stay(documents):
+    # Numbers made up for the test.
+    texts = ["13/32/1999", "3782 822463 10006", "1 234 567 people", "454724135 12345678", "112-555-0123", "+1 23 45 67",
+             "0.123 456 789", "3.14159 2.71828", "2020-13-41", "id 99-212-555-0123-7"]
+    assert [r["text"] for r in with_pseudonyms_by_id(documents(list(enumerate(texts))))] == texts
+
+
 def test_addresses_of_single_digits_get_pseudonyms(documents):
     rows = [(1, "ask 8.8.8.8"), (2, "ask 8.8.8.8 or call 12")]
     one, other = (r["text"] for r in with_pseudonyms_by_id(documents(rows)))
