@@ -43,6 +43,8 @@ ANCHOR = 24
 RUN_BYTES = 8 << 20
 #: Enough for the rows of a run, as each counts for eight bytes at least.
 PLACE_BITS = 24
+#: Enough for the runs of a task; 19 bits are left for the task's partition.
+RUN_BITS = 20
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,11 +91,18 @@ def _unpack(pack: bytes) -> pa.Table:
     return pa.ipc.open_stream(pack).read_all().combine_chunks()
 
 
+def _texts_of_run(packs: pa.Table) -> pa.Table:
+    """The texts of a run, which has exactly one pack."""
+    if len(packs) != 1:
+        raise ValueError(f"{len(packs)} packs of texts share a run number: {packs['run'].unique().to_pylist()}")
+    return _unpack(packs["pack"][0].as_py())
+
+
 def _announce(owners: int):
     """Pack a task's documents into runs, list them, and announce each run's anchors to their owners."""
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, held, found, size = TaskContext.get().partitionId() << 10, [], [], 0
+        run, held, found, size = TaskContext.get().partitionId() << RUN_BITS, [], [], 0
 
         def finished():
             texts = pa.Table.from_batches(held)
@@ -179,7 +188,7 @@ def _sort_run(owners: int):
     """Sort the suspect suffixes of a run.  Repeats inside the run are settled, the first ones go to the owners."""
 
     def sort_run(packs: pa.Table, known: pa.Table) -> pa.Table:
-        texts, gone, coded = _unpack(packs["pack"][0].as_py()), array("q"), []
+        texts, gone, coded = _texts_of_run(packs), array("q"), []
         run, ids = packs["run"][0].as_py() << PLACE_BITS, texts["row_id"].to_numpy()
         copies = np.zeros(len(ids), dtype=bool)
         copies[known["copy"].drop_null().to_numpy()] = True
@@ -318,7 +327,7 @@ def _merge_runs(sent: pa.Table) -> pa.Table:
 
 def _cut(packs: pa.Table, ranges: pa.Table) -> pa.Table:
     """Of each text in a run: sizes before and after removing its ranges, the number of gaps, a digest of the rest."""
-    texts, gone = _unpack(packs["pack"][0].as_py()), {}
+    texts, gone = _texts_of_run(packs), {}
     for place, *range_ in zip(*(ranges[n].to_pylist() for n in ("place", "begins", "ends"))):
         gone.setdefault(place, []).append(range_)
     out = []

@@ -3,8 +3,11 @@
 import hashlib
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from riskloom.llm import exact, exchange, near, repeats
@@ -85,6 +88,23 @@ def test_repeated_passages(documents, odd_texts):
     assert Counter(map(tuple, rows)) == want
 
 
+def test_runs_of_large_tasks_keep_their_own_numbers(monkeypatch):
+    monkeypatch.setattr(repeats, "RUN_BYTES", 1)
+    text = "a text that is long enough to hold at least one whole span"
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "row_id": [1], "text_hash": [1], "check": [1], "bytes": [len(text)],
+                                        "text": [text]})
+    packs = []
+    for partition in (0, 1):
+        task = SimpleNamespace(partitionId=lambda: partition)
+        monkeypatch.setattr(repeats, "TaskContext", SimpleNamespace(get=lambda: task))
+        rows = pa.Table.from_batches(repeats._announce(2)(iter([batch] * 1100)))
+        packs.append(rows.filter(pc.is_valid(rows["pack"])).select(["run", "pack"]))
+    packs = pa.concat_tables(packs)
+    assert len(packs["run"].unique()) == len(packs) == 2200
+    with pytest.raises(ValueError, match="share a run number"):
+        repeats._cut(packs[:2], pa.table({"place": [], "begins": [], "ends": []}))
+
+
 def test_merged_runs_stay_sorted():
     rng = np.random.default_rng(3)
     runs = [sorted(bytes(rng.integers(97, 99, rng.integers(1, 9)).tolist()) for _ in range(50)) for _ in range(5)]
