@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import pieces, row_sums, spread
@@ -27,12 +27,15 @@ HELD_OUT_PARTS, HELD_OUT = 4, 2
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample_rows`` bounds the documents used for fitting, ``sample_windows`` the windows taken from them."""
+    """``sample_rows`` documents are used for fitting, and ``language_rows`` of each language at least, if there are
+    so many.  ``sample_windows`` bounds the windows taken from them.
+    """
 
     window: int = 256
     widths: tuple[int, ...] = (2, 3, 4)
     filters: int = 8
     sample_rows: int = 4000
+    language_rows: int = 100
     sample_windows: int = 16000
     epochs: int = 4
     batch: int = 128
@@ -175,11 +178,14 @@ def with_languages(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fit on documents of known language outside the held-out part."""
+    """Fit on documents of known language outside the held-out part; every language there is learned."""
     known = documents.select("doc_id", "text", "lang").na.drop().filter(
         (fold(F.col("doc_id"), HELD_OUT_PARTS) != HELD_OUT) & F.col("text").rlike(r"\p{L}"))
     # Ids are ranked without their texts; the few chosen ones are then fetched.
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_rows)
+    ids, order = known.select("doc_id", "lang").distinct(), [F.xxhash64("doc_id"), F.col("doc_id")]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    each = ids.withColumn("place", place).filter(F.col("place") <= settings.language_rows).select("doc_id")
+    chosen = known.select("doc_id").distinct().orderBy(*order).limit(settings.sample_rows).union(each).distinct()
     sample = known.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
     return fit(list(sample["text"]), list(sample["lang"]), settings) if len(sample) else fit(["a"], [UNKNOWN], settings)
 

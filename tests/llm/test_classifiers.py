@@ -31,6 +31,12 @@ def test_language_on_held_out_documents(spark):
     assert (found["lang_pred"] == found["lang"]).mean() > 0.97
 
 
+def test_rare_languages_are_learned(documents):
+    rows = [(i, "the of and to in", "en") for i in range(600)] + [(600 + i, "de het een en van", "nl") for i in range(5)]
+    table = documents(rows).withColumnRenamed("source", "lang")
+    assert language.train(table, language.Settings(sample_rows=10, epochs=1)).languages == ["en", "nl"]
+
+
 def test_naming_a_group_is_no_evidence():
     # Made-up sentences in which the toxic ones name one group far more often.
     toxic = [f"those muslim people are awful vermin number {i}" for i in range(60)]
