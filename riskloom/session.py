@@ -75,9 +75,14 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
+    remove_at_end(spark, path)
+    return spark.read.parquet(path)
+
+
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have the folder ``path``, which this application has made, removed when the application ends."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
-    return spark.read.parquet(path)
 
 
 def lasting_folder(spark: SparkSession, tables: str, name: str) -> str:
