@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Substrings, pieces, row_sums, spread, words
-from riskloom.llm.samples import fold, labelled_sample
+from riskloom.llm.samples import fit_in_task, fold, labelled_rows
 from riskloom.sources.tables import read_table
 
 #: Score from which a document counts as good.
@@ -86,11 +86,14 @@ def fit(texts: list[str], labels: np.ndarray, settings: Settings = Settings()) -
     for text in texts:
         data = np.frombuffer(text.encode(), np.uint8)
         found = [np.unique(ids, return_counts=True) for ids, _ in features(data, np.array([0, len(data)]), settings)]
-        rows.append(np.concatenate([ids for ids, _ in found]))
+        rows.append(np.concatenate([ids for ids, _ in found]).astype(np.int32))
         counts.append(np.concatenate([n / max(1, n.sum()) / len(found) for _, n in found]).astype(np.float32))
     lengths = np.array([len(x) for x in rows])
-    flat, share_of = np.concatenate(rows), np.concatenate(counts)
     before = np.cumsum(lengths) - lengths
+    flat = np.concatenate(rows)
+    rows.clear()
+    share_of = np.concatenate(counts)
+    counts.clear()
     rng = np.random.default_rng(settings.seed)
     # One array for each dimension: numpy adds at repeated places much faster in flat arrays.
     vectors = rng.uniform(-1, 1, (settings.dimensions, settings.buckets)).astype(np.float32) / settings.dimensions
@@ -99,7 +102,7 @@ def fit(texts: list[str], labels: np.ndarray, settings: Settings = Settings()) -
     seen_vectors = np.full(settings.buckets, 1e-8, np.float32)
     seen_layer = np.full_like(layer, 1e-8)
     for epoch in range(settings.epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(len(lengths))
         rate = settings.rate * (1 - epoch / settings.epochs)
         for low in range(0, len(order), settings.batch):
             batch = order[low:low + settings.batch]
@@ -145,10 +148,10 @@ def with_scores(documents: DataFrame, model: Model, name: str = "score") -> Data
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fit on labelled documents outside the held-out part."""
+    """Fit on labelled documents outside the held-out part, in one task."""
     known = labels.filter(fold(F.col("doc_id"), HELD_OUT_PARTS) != 0)
-    sample = labelled_sample(documents, known, "quality", settings.sample_rows)
-    return fit(list(sample["text"]), sample["label"].to_numpy(), settings)
+    sample = labelled_rows(documents, known, "quality", settings.sample_rows)
+    return fit_in_task(sample, lambda rows: fit(list(rows["text"]), rows["label"].to_numpy(), settings))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
