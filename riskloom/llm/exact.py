@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import exchange
+from riskloom.llm.columns import unused
+from riskloom.llm.groups import with_group
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
@@ -69,8 +71,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = compared.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.filter("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
     repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
-    found = marked.filter("suspect").join(groups, "digest", "left").withColumn("repeat", repeat)
-    alone = marked.filter("not suspect").withColumns(
+    groups = materialize(groups, "equal-texts")
+    found = with_group(marked.filter("suspect").drop("suspect"), groups, ["digest"], "group_size", marked.count())
+    found = found.withColumn("repeat", repeat)
+    alone = marked.filter("not suspect").drop("suspect").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "repeat": F.lit(1)})
     out = found.withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")))
     return out.unionByName(alone).select(
@@ -85,10 +89,11 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with its columns as they were."""
+    kept_id, kept_text = unused(documents, "kept_doc_id", "kept_sha256")
     kept = duplicate_groups(documents).filter("kept").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("kept_doc_id"), F.col("text_sha256").alias("kept_sha256"))
-    same = ((F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("kept_doc_id"))
-            & (F.sha2(normal_text(F.col("text")), 256) == F.col("kept_sha256")))
+        F.coalesce("doc_id", F.lit(-1)).alias(kept_id), F.col("text_sha256").alias(kept_text))
+    same = ((F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col(kept_id))
+            & (F.sha2(normal_text(F.col("text")), 256) == F.col(kept_text)))
     # Repeated rows of one id and text have all matched.  One of them stays, and as they are together
     # after the join, texts move only once.
-    return documents.join(kept, same).dropDuplicates(["kept_doc_id", "kept_sha256"]).select(*documents.columns)
+    return documents.join(kept, same).dropDuplicates([kept_id, kept_text]).select(*documents.columns)

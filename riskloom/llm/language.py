@@ -23,6 +23,7 @@ from riskloom.sources.tables import read_table
 
 UNKNOWN = "und"
 HELD_OUT_PARTS, HELD_OUT = 4, 2
+RANKED_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,10 @@ def identify(column: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_languages(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``; a text without any letter is ``und`` with score 0."""
+    """``documents`` with ``lang_pred`` and ``score``; a text without any letter is ``und`` with score 0.
+
+    Columns that ``documents`` has under these names are replaced.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
@@ -183,8 +187,12 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
         (fold(F.col("doc_id"), HELD_OUT_PARTS) != HELD_OUT) & F.col("text").rlike(r"\p{L}"))
     # Ids are ranked without their texts; the few chosen ones are then fetched.
     ids, order = known.select("doc_id", "lang").distinct(), [F.xxhash64("doc_id"), F.col("doc_id")]
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    each = ids.withColumn("place", place).filter(F.col("place") <= settings.language_rows).select("doc_id")
+    # Most rows may have one language, so its ids are first ranked in parts.
+    each = ids.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        each = each.withColumn("place", place).filter(F.col("place") <= settings.language_rows)
+    each = each.select("doc_id")
     chosen = known.select("doc_id").distinct().orderBy(*order).limit(settings.sample_rows).union(each).distinct()
     sample = known.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
     return fit(list(sample["text"]), list(sample["lang"]), settings) if len(sample) else fit(["a"], [UNKNOWN], settings)

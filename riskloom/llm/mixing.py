@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import unused
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
@@ -153,8 +154,9 @@ def take_mix(documents: DataFrame) -> DataFrame:
 
     Rows of one id count as one document here, and all are repeated alike.
     """
+    mix_id, mix_copies, mix_copy = unused(documents, "mix_doc_id", "mix_copies", "mix_copy")
     taken = mix(documents).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.select(F.col("doc_id").alias("mix_doc_id"), F.col("copies").cast("int").alias("mix_copies"))
-    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_doc_id")))
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("mix_copies"))).alias("mix_copy")
-    return joined.select(*documents.columns, repeated).drop("mix_copy")
+    taken = taken.select(F.col("doc_id").alias(mix_id), F.col("copies").cast("int").alias(mix_copies))
+    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col(mix_id)))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col(mix_copies))).alias(mix_copy)
+    return joined.select(*documents.columns, repeated).drop(mix_copy)

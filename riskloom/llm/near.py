@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Substrings, mix64, pieces, words
+from riskloom.llm.columns import unused
 from riskloom.llm.components import components
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
@@ -256,9 +257,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The document with the lowest id of each class, with its columns as they were."""
+    kept_id, kept_text = unused(documents, "kept_row_id", "kept_text_hash")
     kept = near_classes(documents).filter("row_id = class_id").select(
-        F.col("row_id").alias("kept_row_id"), F.col("text_hash").alias("kept_text_hash"))
-    same = ((row_id(F.col("doc_id"), F.col("text")) == F.col("kept_row_id"))
-            & (F.xxhash64("text") == F.col("kept_text_hash")))
+        F.col("row_id").alias(kept_id), F.col("text_hash").alias(kept_text))
+    same = ((row_id(F.col("doc_id"), F.col("text")) == F.col(kept_id))
+            & (F.xxhash64("text") == F.col(kept_text)))
     # Repeated rows of one id and text have all matched; one of them stays.
-    return documents.join(kept, same).dropDuplicates(["kept_row_id", "kept_text_hash"]).select(*documents.columns)
+    return documents.join(kept, same).dropDuplicates([kept_id, kept_text]).select(*documents.columns)

@@ -127,7 +127,7 @@ def pseudonym(found: Column, key: Column) -> Column:
 def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal values in ``text`` replaced, and their number in ``replaced``.
 
-    Null and empty texts stay as they are.
+    Null and empty texts stay as they are.  A column ``replaced`` that ``documents`` has is replaced.
     """
     text = F.col("text")
     # Every such value has a digit or an @, and texts without need only this one search.
