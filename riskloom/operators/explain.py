@@ -89,6 +89,13 @@ def shapley_long(wide: DataFrame, key: str = "id") -> DataFrame:
         key, "feature", "phi", "base_value", "prediction")
 
 
+def reasons(phi: Column) -> Column:
+    """(feature, phi) by descending absolute phi."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.get(phi, F.lit(i)).alias("phi")) for i, f in enumerate(FEATURES)])
+    return F.array_sort(pairs, lambda x, y: F.when(F.abs(x["phi"]) > F.abs(y["phi"]), -1)
+                        .when(F.abs(x["phi"]) < F.abs(y["phi"]), 1).otherwise(0))
+
+
 def sorted_contributions(phi: Column) -> Column:
     """(feature, phi rounded to 4 places) by descending absolute value, ties in feature order."""
     keyed = F.array(*[F.struct(F.abs(F.round(F.get(phi, i), 4)).alias("a"), F.lit(i).alias("i"),

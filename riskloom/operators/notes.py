@@ -15,8 +15,8 @@ NOTE_COLUMNS = ("transaction_id", "id", "explanation", "shap_values", "generated
 
 
 def has_text(col: str = "explanation"):
-    """True for a note with non-blank text."""
-    return F.coalesce(F.length(F.trim(F.col(col))) > 0, F.lit(False))
+    """True for a note with anything but white space in it."""
+    return F.coalesce(F.col(col).rlike(r"\S"), F.lit(False))
 
 
 def attach_explanations(alerts: DataFrame, cache: DataFrame, key: str = "transaction_id") -> DataFrame:

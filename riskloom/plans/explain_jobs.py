@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import FEATURES
 from riskloom.operators import alerts as alert_ops
-from riskloom.operators import explain, models, requests, sampling
+from riskloom.operators import explain, forest, models, requests, sampling
 from riskloom.operators.features import FeatureEncoding
 from riskloom.plans.model_jobs import latest_forest
 from riskloom.session import use_utc
@@ -23,9 +23,14 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "alert_store")
 
 
+def background_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 complete stored alerts with the smallest ids."""
+    return explain.smallest_ids(_alerts(spark, folder), BACKGROUND_ROWS)
+
+
 def background(spark: SparkSession, folder: str):
-    """Literal background: the 100 complete stored alerts with the smallest ids."""
-    return explain.background_literal(explain.smallest_ids(_alerts(spark, folder), BACKGROUND_ROWS), BACKGROUND_ROWS)
+    """The :func:`background_rows` as a literal."""
+    return explain.background_literal(background_rows(spark, folder), BACKGROUND_ROWS)
 
 
 def review_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +77,21 @@ def analyst_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return explain.analyst_prompts(rows, contribs)
 
 
+def explained_by_forest(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Exact Shapley values of the saved forest's score for complete ``rows``, one row per id."""
+    path = latest_forest(spark, folder).path
+    trees = forest.read_forest(spark, path, FeatureEncoding.from_json(models.read_config(spark, path)["encoding"]))
+    return forest.shapley_wide(rows, trees, background_rows(spark, folder))
+
+
 def explain_alerts_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Shapley values of the saved forest's score for the alerts to review next."""
-    model, _ = models.load_model(spark, latest_forest(spark, folder).path)
-    wide = explain.shapley_wide(review_rows(spark, folder), background(spark, folder), models.model_scorer(model))
-    return explain.shapley_long(wide)
+    return explain.shapley_long(explained_by_forest(spark, folder, review_rows(spark, folder)))
+
+
+def explain_every_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Shapley values of the saved forest's score for all complete stored alerts, repeated ones included."""
+    return explain.shapley_long(explained_by_forest(spark, folder, explain.complete(_alerts(spark, folder))))
 
 
 def score_requests_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:

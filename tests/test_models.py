@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
-from riskloom.operators import models
-from riskloom.plans import explain_jobs, model_jobs, stream_jobs
+from riskloom.operators import explain, forest, models
+from riskloom.operators.features import FeatureEncoding
+from riskloom.plans import explain_jobs, model_jobs, note_jobs, stream_jobs
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 from riskloom.streaming import detector
 
@@ -116,6 +118,49 @@ def test_saved_model_shapley_values_add_up(spark, sf_dir, trained):
     assert per_alert and all(r["n"] == 6 and abs(r["phi"] - (r["p"] - r["b"])) < 1e-9 for r in per_alert)
 
 
+def test_leaves_give_the_values_of_all_coalitions(spark, sf_dir, trained):
+    rows = explain.complete(read_table(spark, sf_dir, "alert_store")).orderBy(F.xxhash64("id")).limit(3)
+    rows = materialize(rows.unionByName(rows.limit(1).withColumns({"id": F.lit(-1).cast("long"), "type": F.lit("NEW_KIND")})), "r")
+    model, _ = models.load_model(spark, trained.path)
+    background = explain_jobs.background_rows(spark, sf_dir).limit(20)
+    literal = explain.background_literal(background, 20)
+    want = {r["id"]: r for r in explain.shapley_wide(rows, literal, models.model_scorer(model)).collect()}
+    leaves = forest.read_forest(spark, trained.path, FeatureEncoding.from_json(models.read_config(spark, trained.path)["encoding"]))
+    found = forest.shapley_wide(rows, leaves, background).collect()
+    assert len(found) == len(want) == 4
+    for r in found:
+        other = want[r["id"]]
+        assert [r["base_value"], r["prediction"], *r["phi"]] == pytest.approx(
+            [other["base_value"], other["prediction"], *other["phi"]], abs=1e-9)
+
+
+def test_every_alert_is_explained(spark, sf_dir, trained):
+    every = explain_jobs.explain_every_alert(spark, sf_dir)
+    assert every.count() == 6 * explain.complete(read_table(spark, sf_dir, "alert_store")).count()
+    some = explain_jobs.explain_alerts_with_saved_model(spark, sf_dir)
+    assert some.join(every.withColumnRenamed("phi", "same"), ["id", "feature"]).filter("abs(phi - same) < 1e-9").count() == some.count()
+
+
+def test_notes_are_written_once_with_their_reasons(spark, sf_dir, trained, tmp_path):
+    # A folder of its own, as good notes are kept for later runs over the same tables.
+    for name in ("alert_store", "note_cache", "txn_history"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_dir}/{name}.parquet")
+
+    def generate(prompt):
+        if "CASH_OUT" in prompt:
+            raise RuntimeError("the made-up service is down")
+        return prompt if "TRANSFER" in prompt else " \n"
+
+    first = note_jobs.write_notes_with_reasons(spark, str(tmp_path), generate).collect()
+    pending = note_jobs.pending_explanations(spark, str(tmp_path)).filter("transaction_id is not null").count()
+    written = [r for r in first if r["explanation"]]
+    assert len(first) == pending and 0 < len(written) < pending
+    explained = [r for r in written if r["reasons"]]
+    assert explained and all(f"- {r['reasons'][0]['feature']}: {r['reasons'][0]['phi']:+.4f}" in r["explanation"] for r in explained)
+    second = note_jobs.write_notes_with_reasons(spark, str(tmp_path), lambda prompt: None).collect()
+    assert {r["transaction_id"] for r in second} == {r["transaction_id"] for r in first if not r["explanation"]}
+
+
 def test_thin_roc_curve_keeps_the_area(spark):
     # Scores 0.9, 0.8 and 0.7 add one fraud row each, so the middle one is on a straight line.
     pairs = [(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.6), (1, 0.5), (0, 0.5)]

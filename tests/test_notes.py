@@ -26,6 +26,12 @@ def test_pending(spark):
     assert got == {"b": 2, "d": 1}
 
 
+def test_notes_of_white_space_are_missing(spark):
+    blank = cache(spark).withColumn("explanation", F.lit("\n\t \r\n"))
+    assert notes.pending_explanations(alerts(spark), blank).count() == 3
+    assert notes.upsert_notes(cache(spark), blank.filter("id = 1")).filter("id = 1").first()["explanation"] == "note a"
+
+
 def test_upsert_keeps_ids_and_ignores_failures(spark):
     updates = spark.createDataFrame(
         [("b", "new b", None, T0), ("a", None, None, T0), ("d", "new d", None, T0), ("e", "", None, T0)],

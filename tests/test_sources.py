@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import alerts as alert_ops
+from riskloom.operators import models
 from riskloom.operators.catalog import model_importances
 from riskloom.operators.detection import external_scorer, stand_in_scorer
+from riskloom.operators.features import FeatureEncoding
+from riskloom.plans import model_jobs
 from riskloom.sources import history, tables
 
 
@@ -79,9 +82,9 @@ def test_class_balance_by_split(spark):
 
 
 def test_model_importances_rank(spark, sf_dir):
-    from riskloom.plans import model_jobs
-
     trained = model_jobs.latest_forest(spark, sf_dir)
-    ranked = model_importances(spark, trained.model_id, trained.model, trained.encoding.names).collect()
+    model, config = models.load_model(spark, trained.path)
+    names = FeatureEncoding.from_json(config["encoding"]).names
+    ranked = model_importances(spark, trained.model_id, model, names).collect()
     assert sum(r["importance"] for r in ranked) == pytest.approx(1.0)
     assert sorted(r["rank"] for r in ranked) == list(range(1, len(ranked) + 1))
