@@ -39,17 +39,17 @@ def _flag(cond: Column) -> Column:
     return cond.cast("int")
 
 
+def emptied_sender() -> Column:
+    """Money leaves by TRANSFER or CASH_OUT although the sender's balance is 0 before and after."""
+    return (F.col("type").isin(*DRAIN_TYPES) & (F.col("oldbalanceOrg") == 0.0) & (F.col("newbalanceOrig") == 0.0))
+
+
 def apply_rules(df: DataFrame, settings: DetectionSettings, score: str = "ml_score") -> DataFrame:
     """Add the model flag, both rules, the anomaly score, the decision and severity."""
     s = F.col(score)
     is_ml = _flag(s >= settings.ml_threshold)
     high = _flag(F.col("amount") > settings.high_amount)
-    zero = _flag(
-        F.col("type").isin(*DRAIN_TYPES)
-        & (F.col("oldbalanceOrg") == 0.0)
-        & (F.col("newbalanceOrig") == 0.0)
-        & (F.col("amount") > settings.zero_balance_min_amount)
-    )
+    zero = _flag(emptied_sender() & (F.col("amount") > settings.zero_balance_min_amount))
     out = df.withColumns({"is_fraud_ml": is_ml, "high_amount_flag": high, "zero_balance_mismatch": zero})
     rule = _flag((F.col("high_amount_flag") == 1) | (F.col("zero_balance_mismatch") == 1))
     out = out.withColumn("rule_flag", rule)

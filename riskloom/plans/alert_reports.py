@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import alerts as ops
-from riskloom.session import use_utc
+from riskloom.operators import id_search
+from riskloom.session import lasting_folder, read_stored, use_utc
 from riskloom.sources.tables import read_table
 
 SEARCH_PATTERN = "txn_1[0-9]*7"
@@ -116,3 +117,14 @@ def risk_levels(spark: SparkSession, folder: str) -> DataFrame:
 def alert_severity_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each severity per day of stored alerts, which shows a change of detector or threshold."""
     return ops.severity_drift(_clean(spark, folder, ("created_at",)))
+
+
+#: Searches that analysts run together: ids, parts of ids, and characters that are no patterns here.
+ID_SEARCHES = ("txn_12", "TXN_7", "_3", "99", "a1", "c0de", "-4", "n_1.", "%", "")
+
+
+def search_alert_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts matching each of the analysts' id searches, from the lasting search index."""
+    path = lasting_folder(spark, folder, "alert-id-index")
+    id_search.add_to_index(read_table(spark, folder, "alert_store"), path)
+    return id_search.search(read_stored(spark, path, id_search.SCHEMA), ID_SEARCHES)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.config import SERVICE_THRESHOLD, STREAM_SETTINGS
 from riskloom.functions.numeric import complete_features
-from riskloom.operators import accounts, drift, events
+from riskloom.operators import accounts, daily, drift, events, trails
 from riskloom.operators import evaluation as ev
+from riskloom.operators.backtest import backtest
 from riskloom.operators.detection import grade_complete
-from riskloom.session import run_folder, use_utc
+from riskloom.session import lasting_folder, run_folder, use_utc
 from riskloom.sources import history, topic
 from riskloom.sources.tables import read_table
 
@@ -137,3 +138,28 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     ledger = history.history_features(read_table(spark, folder, "txn_history")).filter(complete_features())
     live = events.validate_events(topic.decode_events(read_table(spark, folder, "txn_stream")))
     return drift.feature_drift(ledger, live.filter(F.col("reject_reason").isNull()))
+
+
+def backtest_detector_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts, fraud caught and money missed under 27 combinations of the detector's settings."""
+    rows = _ledger(spark, folder).filter(complete_features() & F.col("isFraud").isin(0, 1))
+    return backtest(rows, (0.3, 0.6, 0.9), (200000, 400000, 800000), (25000, 50000, 100000))
+
+
+def trace_stolen_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account that money of known fraud may have reached."""
+    return trails.trace_stolen_money(_ledger(spark, folder))
+
+
+def _summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.stored_summaries(_ledger(spark, folder), lasting_folder(spark, folder, "daily-summaries"))
+
+
+def account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Active senders and typical amounts over the last day, week and month, for each day."""
+    return daily.account_activity(_summaries(spark, folder))
+
+
+def busiest_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts that received the most transactions in the last seven days, for each day."""
+    return daily.busiest_recipients(_summaries(spark, folder))
