@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import pieces, row_sums, spread
-from riskloom.llm.samples import fold
+from riskloom.llm.samples import fit_in_task, fold
 from riskloom.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -182,7 +182,7 @@ def with_languages(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fit on documents of known language outside the held-out part; every language there is learned."""
+    """Fit on documents of known language outside the held-out part, in one task; every language there is learned."""
     known = documents.select("doc_id", "text", "lang").na.drop().filter(
         (fold(F.col("doc_id"), HELD_OUT_PARTS) != HELD_OUT) & F.col("text").rlike(r"\p{L}"))
     # Ids are ranked without their texts; the few chosen ones are then fetched.
@@ -194,8 +194,8 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
         each = each.withColumn("place", place).filter(F.col("place") <= settings.language_rows)
     each = each.select("doc_id")
     chosen = known.select("doc_id").distinct().orderBy(*order).limit(settings.sample_rows).union(each).distinct()
-    sample = known.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
-    return fit(list(sample["text"]), list(sample["lang"]), settings) if len(sample) else fit(["a"], [UNKNOWN], settings)
+    sample = known.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return fit_in_task(sample, lambda rows: fit(list(rows["text"]) or ["a"], list(rows["lang"]) or [UNKNOWN], settings))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,11 +27,6 @@ def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, rows: int
             .dropDuplicates(["doc_id"]))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
-    """The :func:`labelled_rows` by ascending id."""
-    return labelled_rows(documents, labels, label, rows).orderBy("doc_id").toPandas()
-
-
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], object]) -> object:
     """What ``fit`` makes of the bounded ``sample``, with its rows by ascending ``doc_id``.
 

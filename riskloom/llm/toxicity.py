@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Substrings, pieces, row_sums, words
-from riskloom.llm.samples import fold, labelled_sample
+from riskloom.llm.samples import fit_in_task, fold, labelled_rows
 from riskloom.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -201,10 +201,10 @@ def with_scores(documents: DataFrame, model: Model, name: str = "score") -> Data
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fit on labelled documents outside the held-out part."""
+    """Fit on labelled documents outside the held-out part, in one task."""
     known = labels.filter(fold(F.col("doc_id"), HELD_OUT_PARTS) != HELD_OUT)
-    sample = labelled_sample(documents, known, "toxic", settings.sample_rows)
-    return fit(list(sample["text"]), sample["label"].to_numpy(), settings)
+    sample = labelled_rows(documents, known, "toxic", settings.sample_rows)
+    return fit_in_task(sample, lambda rows: fit(list(rows["text"]), rows["label"].to_numpy(), settings))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

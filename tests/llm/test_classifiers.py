@@ -1,6 +1,7 @@
 """Classifiers: accuracy on documents held out of training, and defined results for odd rows."""
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -8,19 +9,23 @@ import pyarrow as pa
 from riskloom.llm import language, quality, toxicity
 
 
-def _held_out(spark, job, label):
+def _held_out(spark, job, label, parts, part):
+    """Predictions and labels of the documents that were held out, after a look at all rows."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return job(spark, folder).filter("held_out").join(labels, "doc_id").select("predicted", label).toPandas().to_numpy().T
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
+    rows = job(spark, folder).join(labels, "doc_id").toPandas()
+    assert (rows["held_out"] == [zlib.crc32(str(i).encode()) % parts == part for i in rows["doc_id"]]).all()
+    assert (rows["predicted"] == (rows["score"] >= 0.3)).all()
+    return rows.loc[rows["held_out"], ["predicted", label]].to_numpy().T
 
 
 def test_quality_on_held_out_documents(spark):
-    predicted, good = _held_out(spark, quality.quality_scores, "quality")
+    predicted, good = _held_out(spark, quality.quality_scores, "quality", 5, 0)
     assert predicted[good == 1].mean() > 0.98 and predicted[good == 0].mean() < 0.1
 
 
 def test_toxicity_on_held_out_documents(spark):
-    predicted, toxic = _held_out(spark, toxicity.toxicity_scores, "toxic")
+    predicted, toxic = _held_out(spark, toxicity.toxicity_scores, "toxic", 4, 2)
     assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.02
 
 
