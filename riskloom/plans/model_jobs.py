@@ -9,28 +9,31 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import LABEL, SERVICE_THRESHOLD, STREAM_SETTINGS, TrainingSettings
+from riskloom.config import FEATURES, LABEL, SERVICE_THRESHOLD, STREAM_SETTINGS, TrainingSettings
 from riskloom.functions.numeric import complete_features
 from riskloom.functions.rules import apply_rules
 from riskloom.operators import evaluation as ev
 from riskloom.operators import models, sampling
 from riskloom.operators.cards import weak_label_cards
+from riskloom.operators.events import validate_events, with_event_time
 from riskloom.operators.features import balanced_class_weights as class_weights
 from riskloom.operators.features import encode, fit_encoding
 from riskloom.operators.models import read_configs
+from riskloom.operators.retraining import flag_quality, labelled_traffic, mark_latest
 from riskloom.session import lasting_folder, materialize, run_folder, use_utc
 from riskloom.sources.history import history_features
-from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
+from riskloom.sources.tables import IDENTITY_COLUMNS, name_rows, read_table
+from riskloom.sources.topic import decode_events
 
 SETTINGS = TrainingSettings()
 IDENTITY = list(IDENTITY_COLUMNS)
 
 
 def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete ledger features with a label, carrying each stored row's identity."""
+    """Complete ledger features with a label, and columns that name each row."""
     use_utc(spark)
-    rows = history_features(read_table(spark, folder, "txn_history", row_identity=True), keep=IDENTITY)
-    return rows.filter(complete_features() & F.col(LABEL).isNotNull())
+    rows = history_features(read_table(spark, folder, "txn_history"))
+    return name_rows(rows.filter(complete_features() & F.col(LABEL).isNotNull()))
 
 
 @dataclass
@@ -110,6 +113,48 @@ def train_forest_model(spark: SparkSession, folder: str) -> DataFrame:
         "test_auc double, test_f1 double")
 
 
+def retrain_on_live_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a new forest on the ledger and labelled live traffic; deploy it if it beats the current one.
+
+    Both are judged by the flag that the detector would set on the latest fifth of the
+    traffic.  A forest that wins is saved where the detector's next start finds it, and
+    one that loses is kept apart from those.
+    """
+    current = latest_forest(spark, folder)
+    checked = with_event_time(validate_events(decode_events(read_table(spark, folder, "txn_stream"))))
+    traffic = materialize(labelled_traffic(checked), "labelled-traffic")
+    traffic = materialize(mark_latest(traffic, SETTINGS.test_share).select(*FEATURES, LABEL, "latest"), "dated-traffic")
+    latest, earlier = traffic.filter("latest").drop("latest"), traffic.filter("not latest").drop("latest")
+    ledger = history_features(read_table(spark, folder, "txn_history")).filter(
+        complete_features() & F.col(LABEL).isNotNull())
+    known = name_rows(ledger.unionByName(earlier))
+    train = materialize(sampling.undersample(known, LABEL, SETTINGS.minority_ratio, SETTINGS.seed, IDENTITY),
+                        "retraining-rows")
+    encoding = fit_encoding(train)
+    candidates = {"current": models.load_model(spark, current.path)[0],
+                  "new": models.fit_forest(train, encoding, SETTINGS)}
+    scored = {name: materialize(models.score(model, latest).select(LABEL, "ml_score"), f"latest-by-{name}")
+              for name, model in candidates.items()}
+    quality = {name: flag_quality(rows, STREAM_SETTINGS.ml_threshold) for name, rows in scored.items()}
+    better = quality["new"]["f1_score"] > quality["current"]["f1_score"]
+
+    model_id = f"rf-{time.time_ns():020d}"
+    base = lasting_folder(spark, folder, f"{'deployed' if better else 'not-deployed'}/{model_id}")
+    latest.write.parquet(f"{base}/latest")
+    auc = ev.roc_auc(ev.cumulative(scored["new"].select(F.col(LABEL).alias("y"), F.col("ml_score").alias("s")))).first()
+    test_rows, train_rows = latest.count(), train.count()
+    trained = TrainedForest(model_id, f"{base}/model", STREAM_SETTINGS.ml_threshold, known.count() + test_rows,
+                            train_rows, test_rows, f"{base}/latest", auc["auc"] if auc else None,
+                            quality["new"]["f1_score"])
+    models.save_model(spark, candidates["new"], trained.path, trained.threshold, "RandomForestClassifier", encoding,
+                      {"training": asdict(trained)})
+    fraud = latest.filter(F.col(LABEL) == 1).count()
+    rows = [(name, train_rows if name == "new" else None, test_rows, fraud, q["precision"], q["recall"], q["f1_score"],
+             (name == "new") == better) for name, q in quality.items()]
+    return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, test_fraud bigint, "
+                                       "precision double, recall double, f1_score double, deployed boolean")
+
+
 def evaluate_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven-line summary of the saved forest on its held-out rows at 0.9.
 
@@ -168,7 +213,7 @@ def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def sample_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly 200,000 ledger rows (or all), seeded and partition-independent."""
     use_utc(spark)
-    rows = history_features(read_table(spark, folder, "txn_history", row_identity=True), keep=IDENTITY)
+    rows = name_rows(history_features(read_table(spark, folder, "txn_history")))
     return sampling.sample_exact(rows, SETTINGS.sample_rows, SETTINGS.seed, IDENTITY).drop(*IDENTITY)
 
 

@@ -10,12 +10,12 @@ from riskloom.functions.numeric import complete_features
 from riskloom.functions.times import floor_minutes
 from riskloom.operators.events import validate_events as add_reject_reason
 from riskloom.operators.events import with_event_time
+from riskloom.operators.replay import EVENT_ORDER, replay_class_mix
+from riskloom.operators.replay import encode_history_events as encode
 from riskloom.session import materialize, run_folder, use_utc
 from riskloom.sources import topic
-from riskloom.operators.replay import encode_history_events as encode
-from riskloom.operators.replay import replay_class_mix
 from riskloom.sources.history import history_features
-from riskloom.sources.tables import IDENTITY_COLUMNS, read_table
+from riskloom.sources.tables import IDENTITY_COLUMNS, name_rows, read_table
 
 DECODED_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_timestamp", "json_ok") + topic.EVENT_FIELDS
 
@@ -52,29 +52,23 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
                                                                 "time_format")
 
 
-def _history_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    use_utc(spark)
-    return read_table(spark, folder, "txn_history", row_identity=True), list(IDENTITY_COLUMNS)
-
-
 def encode_history_events(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows as numbered JSON events, also written as one text line each."""
-    rows, identity = _history_rows(spark, folder)
-    cond = F.col("type").isNotNull() & F.col(LABEL).isNotNull()
+    use_utc(spark)
+    rows = read_table(spark, folder, "txn_history").select(*EVENT_ORDER).na.drop(subset=["type", LABEL])
     for c in MONEY_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
-    events = materialize(encode(rows.filter(cond), identity), "history-events-rows")
+        rows = rows.filter(F.col(c).isNotNull())
+    events = materialize(encode(name_rows(rows), list(IDENTITY_COLUMNS)), "history-events-rows")
     topic.publish_text(events, run_folder(spark, "history-events") + "/events")
     return events
 
 
 def replay_history_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay as many events as there are candidate rows, 20% fraud, seed 42; also written as text."""
-    rows, identity = _history_rows(spark, folder)
-    cands = history_features(rows, keep=identity + ["step"]).filter(
-        complete_features() & F.col("isFraud").isNotNull())
-    n = cands.count()
-    events = materialize(replay_class_mix(cands, n, 0.2, 42, identity), "replay-rows")
+    use_utc(spark)
+    rows = history_features(read_table(spark, folder, "txn_history"), keep=["step"])
+    candidates = name_rows(rows.filter(complete_features() & F.col(LABEL).isNotNull()))
+    events = materialize(replay_class_mix(candidates, candidates.count(), 0.2, 42, list(IDENTITY_COLUMNS)), "replay-rows")
     topic.publish_text(events, run_folder(spark, "replay-events") + "/events")
     return events
 
