@@ -13,7 +13,7 @@ from riskloom.operators.backtest import backtest
 from riskloom.operators.detection import grade_complete
 from riskloom.session import lasting_folder, run_folder, use_utc
 from riskloom.sources import history, topic
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import preview, read_parquet_parts, read_table, union_parts
 
 GRADE_COLUMNS = ("step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
                  "isFraud", "ml_score", "is_fraud_ml", "high_amount_flag", "zero_balance_mismatch", "rule_flag",
@@ -140,6 +140,26 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(ledger, live.filter(F.col("reject_reason").isNull()))
 
 
+def features_telling_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """How far fraud is from legitimate transactions in each feature, from 0 to 1."""
+    rows = history.history_features(_ledger(spark, folder)).filter(complete_features())
+    fraud, legitimate = history.split_by_label(rows)
+    return drift.feature_drift(legitimate, fraud).select(
+        "feature", F.col("history_rows").alias("legitimate_rows"), F.col("live_rows").alias("fraud_rows"),
+        F.col("drift").alias("distance"))
+
+
+def merge_exports(spark: SparkSession, csv_path: str, parquet_pattern: str) -> DataFrame:
+    """Features and label of a ledger that came partly as CSV files and partly as Parquet ones."""
+    exports = [history.read_history_csv(spark, csv_path), read_parquet_parts(spark, parquet_pattern)]
+    return union_parts([history.history_features(rows) for rows in exports])
+
+
+def preview_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Five rows of the ledger, for a look at what it holds."""
+    return preview(_ledger(spark, folder))
+
+
 def backtest_detector_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts, fraud caught and money missed under 27 combinations of the detector's settings."""
     rows = _ledger(spark, folder).filter(complete_features() & F.col("isFraud").isin(0, 1))

@@ -18,6 +18,19 @@ def attach_explanations(spark: SparkSession, folder: str) -> DataFrame:
     return notes.attach_explanations(read_table(spark, folder, "alert_store"), read_table(spark, folder, "note_cache"))
 
 
+def open_case(spark: SparkSession, folder: str, transaction_id: str | None = None) -> DataFrame:
+    """The newest alert of one transaction with its notes; by default, of the first one in the review list."""
+    use_utc(spark)
+    clean = alert_ops.clean_alerts(read_table(spark, folder, "alert_store"))
+    if transaction_id is None:
+        first = alert_ops.review_candidates(clean).filter(F.col("transaction_id").isNotNull()).orderBy("rank").first()
+        transaction_id = first["transaction_id"] if first else ""
+    alert = alert_ops.lookup_alert(clean, transaction_id)
+    found = notes.attach_explanations(alert, read_table(spark, folder, "note_cache")).drop("id")
+    return alert.join(found, "transaction_id").select(
+        "transaction_id", "id", "ts", "type", "amount", "ml_score", "severity", "explanation", "generated_at")
+
+
 def pending_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Alert transaction ids that still need an analyst note."""
     use_utc(spark)
