@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.groups import with_group
 from riskloom.session import materialize
 
 
-def _to_lowest(edges: DataFrame) -> DataFrame:
+def _to_lowest(edges: DataFrame, number: int) -> DataFrame:
     """Tie the higher neighbours of each node to the lowest node among its neighbours and itself."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    return both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("edges"))
+    higher = with_group(both.filter("b > a"), lowest, ["a"], "edges", 2 * number, "inner")
+    return higher.select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
-def _lower_together(edges: DataFrame) -> DataFrame:
+def _lower_together(edges: DataFrame, number: int) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    lower = edges.join(lowest, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return lower.union(lowest.select("a", F.col("low").alias("b")))
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("edges"))
+    lower = with_group(edges, lowest, ["a"], "edges", number, "inner").filter("b > low")
+    return lower.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", F.col("low").alias("b")))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        edges = materialize(_lower_together(_to_lowest(edges).distinct()).distinct(), "edges")
+        edges = materialize(_to_lowest(edges, state[0]).distinct(), "edges")
+        edges = materialize(_lower_together(edges, edges.count()).distinct(), "edges")
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

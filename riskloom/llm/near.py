@@ -1,14 +1,16 @@
 """Near-duplicate join: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 * Texts with the same shingles are joined once, however many documents hold them.
-* MinHash values in bands bring together groups of texts among which similar pairs may be.
-* In a group, the MinHash values of two texts are compared step by step.  Given k agreements
+* MinHash values are joined in bands, and texts that share a band may be similar.
+* The MinHash values of two such texts are compared step by step.  Given k agreements
   in n values, the similarity has a Beta posterior; once the probability that it reaches the
   threshold falls below a tolerance, the pair is dropped.
 * The pairs that are left are decided by their exact similarity.
 
-A large group is cut into blocks, and each task compares two of them.  Pairs are counted
-where they are found and never become rows.
+Each text has its place in one block, with others of the largest band it shares.  A task
+compares two blocks, and a text is sent only to blocks that hold a text with a common band.
+Texts that are merely linked through others never meet.  Pairs are counted where they are
+found and never become rows.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import Substrings, mix64, pieces, words
 from riskloom.llm.columns import unused
 from riskloom.llm.components import components
+from riskloom.llm.groups import with_group
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
@@ -36,6 +39,8 @@ BANDS, BAND_VALUES = 48, 8
 STEPS, STEP_VALUES, TOLERANCE = 4, 32, 1e-6
 #: Texts in a block, and bytes of shingles; two blocks make a task's memory.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 16 << 20
+#: Texts of one band that look up its blocks in the same task.
+BAND_PART = 4096
 
 _ODD = mix64(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64))
 _FACTORS, _MASKS = (_ODD >> np.uint64(32)).astype(np.uint32) | np.uint32(1), _ODD.astype(np.uint32)
@@ -73,8 +78,8 @@ def min_hashes(found: np.ndarray, bounds: np.ndarray, number: int) -> np.ndarray
 
 
 def _prints(text: pa.Array) -> pa.Array:
-    """Two hashes of the set of shingles, and a hash of each band; all null for a text without words."""
-    keys, bands, empty = [], [], []
+    """Two hashes of the set of shingles, their number, and a hash of each band; the first two are null without words."""
+    keys, bands, numbers = [], [], []
     for _, _, data, offsets in pieces(text):
         found, bounds = shingles(data, offsets)
         sums = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(
@@ -83,13 +88,14 @@ def _prints(text: pa.Array) -> pa.Array:
         values = min_hashes(found, bounds, BANDS * BAND_VALUES).reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
         joined = (values * _PLACES[:BAND_VALUES]).sum(2, dtype=np.uint64)
         bands.append(mix64(joined + _ODD[:BANDS]))
-        empty.append(np.diff(bounds) == 0)
+        numbers.append(np.diff(bounds).astype(np.int64))
     if not keys:
-        return pa.array([], pa.struct([("key_a", pa.int64()), ("key_b", pa.int64()), ("bands", pa.list_(pa.int64()))]))
-    keys, bands, empty = np.concatenate(keys).view(np.int64), np.concatenate(bands).view(np.int64), np.concatenate(empty)
+        return pa.array([], pa.struct([("key_a", pa.int64()), ("key_b", pa.int64()), ("shingles", pa.int64()),
+                                       ("bands", pa.list_(pa.int64()))]))
+    keys, bands, numbers = np.concatenate(keys).view(np.int64), np.concatenate(bands).view(np.int64), np.concatenate(numbers)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
-    return pa.StructArray.from_arrays([pa.array(keys[:, 0], mask=empty), pa.array(keys[:, 1], mask=empty), lists],
-                                      ["key_a", "key_b", "bands"])
+    return pa.StructArray.from_arrays([pa.array(keys[:, 0], mask=numbers == 0), pa.array(keys[:, 1], mask=numbers == 0),
+                                       pa.array(numbers), lists], ["key_a", "key_b", "shingles", "bands"])
 
 
 def _contents(text: pa.Array) -> pa.Array:
@@ -165,10 +171,10 @@ def _similar(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each text of two blocks, how many documents it is linked to, and the lowest text it is tied to here."""
-    rows = rows.drop_duplicates("text_id")
-    ids, copies = rows["text_id"].to_numpy(), rows["copies"].to_numpy()
-    links, low = np.zeros(len(rows), np.int64), ids.copy()
+    """For each text of two blocks, how many documents it is linked to, and the lowest key it is tied to here."""
+    rows = rows.drop_duplicates("key_a")
+    keys, copies = rows["key_a"].to_numpy(), rows["copies"].to_numpy()
+    links, low = np.zeros(len(rows), np.int64), keys.copy()
     signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
     a, b = _likely_pairs(signatures, rows["block"].to_numpy())
     if len(a):
@@ -183,11 +189,11 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
             np.minimum.at(low, b, lowest)
             if (low == before).all():
                 break
-    return pd.DataFrame({"text_id": ids, "links": links, "low": low})
+    return pd.DataFrame({"key_a": keys, "links": links, "low": low})
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    parts = [_links(part) for _, part in rows.groupby(["root", "one", "other"], sort=False)]
+    parts = [_links(part) for _, part in rows.groupby(["one", "other"], sort=False)]
     return pd.concat(parts, ignore_index=True)
 
 
@@ -196,57 +202,93 @@ def row_id(doc_id: Column, text: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.xxhash64(text))
 
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Texts that share a band with another one: key_a, their ``block``, and the blocks to compare them with.
+
+    Blocks of a band that has more than one are odd numbers, all others even.
+    """
+    banded = texts.select("key_a", "weight", F.explode("bands").alias("band"))
+    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("texts"), F.sum("weight").alias("held"))
+                         .filter("texts > 1"), "shared-bands")
+    met = with_group(banded, shared, ["band"], "texts", texts.count() * BANDS, "inner")
+    met = met.groupBy("key_a").agg(F.collect_list(F.struct("held", "band", "texts")).alias("bands"))
+    parts = F.ceil(F.col("home.held") / BLOCK_TEXTS)
+    number = F.shiftleft(F.xxhash64("home.band", F.pmod(F.xxhash64("key_a"), parts)), 1)
+    placed = materialize(met.withColumn("home", F.array_max("bands")).select(
+        "key_a", "bands", number.bitwiseOR((parts > 1).cast("long")).alias("block")), "placed-texts")
+
+    # The blocks of a band go to each part of its texts, so that a common band is not looked up in one task.
+    inside = placed.select("key_a", "block", F.inline("bands")).withColumn(
+        "parts", F.ceil(F.col("texts") / BAND_PART).cast("int"))
+    blocks = inside.select("band", "parts", F.col("block").alias("partner")).distinct().select(
+        "band", "partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    partners = inside.withColumn("part", F.pmod(F.xxhash64("key_a"), "parts").cast("int")).join(
+        blocks, ["band", "part"]).filter("partner != block").groupBy("key_a").agg(F.collect_set("partner").alias("partners"))
+    none = F.array().cast("array<long>")
+    return placed.select("key_a", "block").join(partners, "key_a", "left").select(
+        "key_a", "block", F.concat(F.array("block"), F.coalesce("partners", none)).alias("partners"))
+
+
+def _linked(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Results of all comparisons: key_a, the number of linked documents, and the lowest key tied to it."""
+    members = materialize(_candidates(texts).join(
+        texts.select("key_a", "copies", "weight", F.col("text_id").alias("node")), "key_a"), "candidates")
+    full = F.col("block").bitwiseAND(F.col("partner")).bitwiseAND(F.lit(1)) == 1
+    # Two full blocks have a task of their own.  Others share tasks, of about a block's size.
+    light = members.select("weight", "block", F.explode("partners").alias("partner")).filter(~full)
+    tasks = int((light.agg(F.sum("weight")).first()[0] or 0) / BLOCK_TEXTS) + 1
+
+    # Only candidates are read again, this time for their shingles.
+    contents = F.arrow_udf(_contents, "key_a long, found binary, signature binary")
+    text = F.lower(F.coalesce("text", F.lit("")))
+    members = materialize(
+        documents.select(row_id(F.col("doc_id"), F.col("text")).alias("node"), text.alias("text")).join(members, "node")
+        .select("key_a", "copies", "block", "partners", contents("text").alias("content"))
+        .filter("key_a = content.key_a").select("key_a", "copies", "block", "partners", "content.found", "content.signature"),
+        "candidate-texts")
+    pair = F.xxhash64("one", "other")
+    dealt = members.withColumn("partner", F.explode("partners")).withColumns(
+        {"one": F.least("block", "partner"), "other": F.greatest("block", "partner")}).withColumn(
+        "task", F.when(full, pair).otherwise(F.pmod(pair, F.lit(tasks))))
+    return materialize(dealt.drop("partner", "partners").groupBy("task").applyInPandas(
+        _compare, "key_a long, links long, low long"), "links")
+
+
 def near_classes(documents: DataFrame) -> DataFrame:
-    """One row for each row of ``documents``: doc_id, row_id, text_hash, class_id, links.
+    """One row for each row of ``documents``: doc_id, row_id, text_hash, text_key, class_id, links, first.
 
     ``links`` counts the other documents that are similar to this one, equal ones included.  Documents
     tied by a chain of links form a class, named for its lowest id.  Letter case and the kind of white
     space do not matter.  A null, empty or blank text has no shingles, no links and a class of its own.
+    Texts are told apart by ``text_key``, so an id may have several.  ``first`` marks the one text of
+    each class that stays when near copies go.
     """
     text = F.lower(F.coalesce("text", F.lit("")))
+    found = F.arrow_udf(_prints, "key_a long, key_b long, shingles long, bands array<long>")
     prints = materialize(documents.select(
         "doc_id", row_id(F.col("doc_id"), F.col("text")).alias("row_id"), F.xxhash64("text").alias("text_hash"),
-        F.arrow_udf(_prints, "key_a long, key_b long, bands array<long>")(text).alias("print")).select("doc_id", "row_id", "text_hash", "print.*"), "shingle-prints")
-    filled = prints.filter("key_a is not null")
-    texts = materialize(filled.groupBy("key_a", "key_b").agg(
-        F.min("row_id").alias("text_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "texts")
-
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).filter("low < high")
-    groups = materialize(components(banded.join(met.drop("high"), "band").filter("text_id > low").select(
-        F.col("text_id").alias("a"), F.col("low").alias("b"))), "candidate-groups")
-
-    # Only texts in a group are read again, this time for their shingles.
-    members = groups.join(texts.select(F.col("text_id").alias("node"), "copies", F.col("key_a").alias("key")), "node")
-    contents = F.arrow_udf(_contents, "key_a long, found binary, signature binary")
-    members = materialize(
-        documents.select(row_id(F.col("doc_id"), F.col("text")).alias("node"), text.alias("text")).join(members, "node")
-        .select("root", F.col("node").alias("text_id"), "copies", "key", contents("text").alias("content"))
-        .filter("key = content.key_a").select("root", "text_id", "copies", "content.found", "content.signature"),
-        "candidate-texts")
-    sizes = members.groupBy("root").agg(F.count("*").alias("texts"), F.sum(F.length("found")).alias("bytes"))
-    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int")
-    sizes = materialize(sizes.select("root", blocks.alias("blocks"), "bytes"), "candidate-sizes")
-    # Groups of one block share tasks, of about a block's bytes together.
-    small = int((sizes.filter("blocks = 1").agg(F.sum("bytes")).first()[0] or 0) / BLOCK_BYTES * 4) + 1
-    block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes.drop("bytes"), "root").withColumn("block", block).withColumn(
-        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"one": F.least("block", "with"), "other": F.greatest("block", "with")})
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(small))).otherwise(
-        F.xxhash64("root", "one", "other"))
-    linked = materialize(dealt.withColumn("task", task).drop("blocks", "with").groupBy("task").applyInPandas(
-        _compare, "text_id long, links long, low long"), "links")
-
-    classes = components(linked.filter("text_id > low").select(F.col("text_id").alias("a"), F.col("low").alias("b")))
-    counts = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
-    found = texts.select("key_a", "key_b", "text_id", "copies").join(counts, "text_id", "left").join(
-        classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "key_a", "key_b", F.coalesce("root", "text_id").alias("class_id"),
+        found(text).alias("print")).select("doc_id", "row_id", "text_hash", "print.*"), "shingle-prints")
+    # A text counts as one, or more if its shingles take more than their share of a block.
+    weight = 1 + F.floor(F.any_value("shingles") * 8 * BLOCK_TEXTS / BLOCK_BYTES)
+    texts = materialize(prints.filter("key_a is not null").groupBy("key_a", "key_b").agg(
+        F.min("row_id").alias("text_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"),
+        weight.alias("weight")), "texts")
+
+    linked = _linked(documents, texts)
+    tied = components(linked.filter("key_a > low").select(F.col("key_a").alias("a"), F.col("low").alias("b")))
+    tied = materialize(tied.withColumnRenamed("node", "key_a").join(texts.select("key_a", "text_id"), "key_a"), "tied-texts")
+    lowest = tied.groupBy("root").agg(F.min(F.struct("text_id", "key_a")).alias("lowest"), F.count("*").alias("texts"))
+    classes = with_group(tied.drop("text_id"), lowest, ["root"], "texts", tied.count(), "inner").select("key_a", "lowest")
+    counts = linked.groupBy("key_a").agg(F.sum("links").alias("links"))
+    results = texts.select("key_a", "key_b", "text_id", "copies").join(counts, "key_a", "left").join(
+        classes, "key_a", "left").select(
+        "key_a", "key_b", F.coalesce("lowest.text_id", "text_id").alias("class_id"),
+        F.coalesce(F.col("lowest.key_a") == F.col("key_a"), F.lit(True)).alias("leads"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return prints.drop("bands").join(found, ["key_a", "key_b"], "left").select(
-        "doc_id", "row_id", "text_hash", F.coalesce("class_id", "row_id").alias("class_id"),
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+    return prints.drop("bands", "shingles").join(results, ["key_a", "key_b"], "left").select(
+        "doc_id", "row_id", "text_hash", F.coalesce("key_a", "text_hash").alias("text_key"),
+        F.coalesce("class_id", "row_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+        (F.coalesce("leads", F.lit(True)) & (F.col("row_id") == F.coalesce("class_id", "row_id"))).alias("first"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,10 +299,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The document with the lowest id of each class, with its columns as they were."""
-    kept_id, kept_text = unused(documents, "kept_row_id", "kept_text_hash")
-    kept = near_classes(documents).filter("row_id = class_id").select(
-        F.col("row_id").alias(kept_id), F.col("text_hash").alias(kept_text))
+    kept_id, kept_text, kept_key = unused(documents, "kept_row_id", "kept_text_hash", "kept_text_key")
+    kept = near_classes(documents).filter("first").select(
+        F.col("row_id").alias(kept_id), F.col("text_hash").alias(kept_text), F.col("text_key").alias(kept_key))
     same = ((row_id(F.col("doc_id"), F.col("text")) == F.col(kept_id))
             & (F.xxhash64("text") == F.col(kept_text)))
     # Repeated rows of one id and text have all matched; one of them stays.
-    return documents.join(kept, same).dropDuplicates([kept_id, kept_text]).select(*documents.columns)
+    return documents.join(kept, same).dropDuplicates([kept_id, kept_key]).select(*documents.columns)
