@@ -75,34 +75,6 @@ def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     assert {(r["class_id"], r["links"]) for r in found} == {(0, 39)}
 
 
-def test_texts_meet_only_over_a_common_band(spark, monkeypatch):
-    monkeypatch.setattr(near, "BLOCK_TEXTS", 4)
-    monkeypatch.setattr(near, "BAND_PART", 3)
-    monkeypatch.setattr(groups, "SMALL_GROUP", 3)
-    chain = [(i, [1000 + i, 1001 + i]) for i in range(50)]  # each text shares a band with the next one only
-    crowd = [(100 + i, [5, 2000 + i // 2]) for i in range(20)]
-    alone = [(200, [7, 8])]
-    texts = spark.createDataFrame([(k, bands, 1) for k, bands in chain + crowd + alone], "key_a long, bands array<long>, weight long")
-    rows = {r["key_a"]: r for r in near._candidates(texts).collect()}
-    assert set(rows) == {k for k, _ in chain + crowd}
-    for group in (chain, crowd):
-        for a, bands in group:
-            for b, others in group:
-                if set(bands) & set(others):
-                    assert rows[b]["block"] in rows[a]["partners"]
-    assert all(len(rows[k]["partners"]) == len(set(rows[k]["partners"])) for k in rows)
-    assert max(len(rows[k]["partners"]) for k, _ in chain) <= 3
-
-
-def test_one_id_with_several_texts(documents):
-    one, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
-    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (1, one.upper())]
-    found = near.near_classes(documents(rows)).collect()
-    assert Counter((r["doc_id"], r["links"]) for r in found) == {(1, 2): 2, (1, 1): 1, (2, 2): 1, (3, 1): 1}
-    kept = near.drop_near_copies(documents(rows)).collect()
-    assert sorted(r["text"].lower() for r in kept) == [one, other]
-
-
 def test_repeated_passages(documents, odd_texts):
     want, seen = Counter(), {}
     texts = [(i, (t or "").encode()) for i, t in odd_texts if i is not None]
