@@ -1,13 +1,14 @@
 """Training, saving, loading and evaluating models: round trips and laws."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
 from riskloom.operators import explain, forest, models
-from riskloom.operators.features import FeatureEncoding
+from riskloom.operators.features import FeatureEncoding, fit_encoding
 from riskloom.plans import explain_jobs, model_jobs, note_jobs, stream_jobs
 from riskloom.session import materialize
 from riskloom.sources.tables import read_table
@@ -38,6 +39,29 @@ def test_save_load_keeps_scores(spark, sf_dir, trained):
     assert model_jobs.latest_forest(spark, sf_dir) == trained
 
 
+def test_trees_grown_in_groups_make_one_forest(spark, tmp_path, monkeypatch):
+    # Made-up transactions: large amounts are fraud more often.
+    rows = materialize(spark.range(2000).selectExpr(
+        "if(id % 3 = 0, 'TRANSFER', 'PAYMENT') AS type", "id * 1.0D AS amount", "id % 97 * 1.0D AS oldbalanceOrg",
+        "id % 89 * 1.0D AS newbalanceOrig", "id % 83 * 1.0D AS oldbalanceDest", "id % 79 * 1.0D AS newbalanceDest",
+        "int(id * 7919 % 2000 < id) AS isFraud"), "made-up")
+    encoding, settings = fit_encoding(rows), replace(model_jobs.SETTINGS, trees=7, max_depth=4)
+    monkeypatch.setattr(models, "ROWS_TIMES_TREES", 3 * rows.count())
+    fits, fit = [], models.RandomForestClassifier._fit
+    monkeypatch.setattr(models.RandomForestClassifier, "_fit", lambda self, data: fits.append(self.getNumTrees()) or fit(self, data))
+    model = models.fit_forest(rows, encoding, settings)
+    assert fits == [3, 2, 2]
+    trees = model.stages[-1].trees
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == len(trees) == model.stages[-1].getNumTrees == 7
+
+    models.save_model(spark, model, f"{tmp_path}/model", 0.5, "RandomForestClassifier", encoding)
+    loaded, _ = models.load_model(spark, f"{tmp_path}/model")
+    vector = model.transform(rows).first()[models.VECTOR]
+    mean = sum(tree.predictProbability(vector)[1] for tree in trees) / len(trees)
+    assert models.score(model, rows).first()["ml_score"] == pytest.approx(mean)
+    assert models.score(loaded, rows).exceptAll(models.score(model, rows)).count() == 0
+
+
 def test_unseen_type_scores(spark, trained):
     rows = spark.createDataFrame([("NEW_KIND", 10.0, 0.0, 0.0, 0.0, 0.0)],
                                  "type string, amount double, oldbalanceOrg double, newbalanceOrig double, "
